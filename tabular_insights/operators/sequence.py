@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabular_insights.session import ensure_checkpoint_dir
@@ -57,3 +57,49 @@ def max_or(df: DataFrame | None, column: str, default: int = 0) -> int:
         return default
     value = df.agg(F.max(column)).first()[0]
     return default if value is None else int(value)
+
+
+def running_totals(
+    df: DataFrame,
+    order_by: Sequence[Column],
+    columns: Sequence[str],
+    groups: Sequence[str] = (),
+    suffix: str = "_running",
+) -> DataFrame:
+    """Inclusive running sums of ``columns`` in ``order_by`` order, restarting per group.
+
+    Same technique as ``assign_sequence``: a distributed sort materialised once,
+    per-partition totals read back (one row per partition), and a window that
+    runs inside each sorted partition only.  Groups restart by subtracting the
+    total reached before each group's first row (one row per group).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ordering = [F.col(g).asc_nulls_first() for g in groups] + list(order_by)
+    staged = df.orderBy(*ordering).checkpoint(eager=True)
+    pid = F.spark_partition_id()
+    tagged = staged.withColumn("__pid", pid).withColumn(
+        "__pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
+    sums = sorted(
+        (r["__pid"], [r[c] or 0 for c in columns])
+        for r in tagged.groupBy("__pid").agg(*[F.sum(c).alias(c) for c in columns]).collect()
+    )
+    offsets = {c: [] for c in columns}
+    running = [0] * len(columns)
+    for part, totals in sums:
+        for i, c in enumerate(columns):
+            offsets[c] += [F.lit(part), F.lit(running[i])]
+            running[i] += totals[i]
+    inside = Window.partitionBy("__pid").orderBy("__pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = tagged
+    for c in columns:
+        base = F.element_at(F.create_map(*offsets[c]), F.col("__pid")) if offsets[c] else F.lit(0)
+        out = out.withColumn(f"{c}{suffix}", base + F.sum(c).over(inside))
+    if groups:
+        starts = out.groupBy(*groups).agg(
+            *[F.min(F.col(f"{c}{suffix}") - F.col(c)).alias(f"__start_{c}") for c in columns])
+        out = out.join(starts.withColumnsRenamed({g: f"__g_{g}" for g in groups}),
+                       [out[g].eqNullSafe(F.col(f"__g_{g}")) for g in groups], "inner")
+        for c in columns:
+            out = out.withColumn(f"{c}{suffix}", F.col(f"{c}{suffix}") - F.col(f"__start_{c}"))
+        out = out.drop(*[f"__start_{c}" for c in columns], *[f"__g_{g}" for g in groups])
+    return out.drop("__pid", "__pos")
