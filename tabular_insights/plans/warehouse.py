@@ -25,7 +25,7 @@ from tabular_insights.functions.text import INTEGER_NUMERAL, parse_ymd_date, str
 from tabular_insights.operators.quality import foreign_key_checks, primary_key_checks
 from tabular_insights.operators.sequence import assign_sequence
 from tabular_insights.session import lake_dir, table_path
-from tabular_insights.sources.tables import read_table, replace_table
+from tabular_insights.sources.tables import read_table, register_table, replace_table
 
 CUSTOMER_COLUMNS = [
     "customer_id", "customer_name", "segment", "country", "city",
@@ -439,8 +439,12 @@ def sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Whole loads
 # --------------------------------------------------------------------------
 
-def _write_star(spark: SparkSession, tables_dir: str, lake: str) -> dict[str, DataFrame]:
-    """Stage, quarantine, build and write every warehouse table; return scans of them."""
+def _write_star(spark: SparkSession, tables_dir: str, lake: str, register: bool = True) -> dict[str, DataFrame]:
+    """Stage, quarantine, build and write every warehouse table; return scans of them.
+
+    With ``register`` the tables also appear in the session catalog under the
+    ``staging`` and ``warehouse`` namespaces (created when absent).
+    """
     staged = stage_all(spark, tables_dir)
     rejected = None
     for loaded, rej in staged.values():
@@ -461,6 +465,11 @@ def _write_star(spark: SparkSession, tables_dir: str, lake: str) -> dict[str, Da
     )
     raw = {n: read_table(spark, tables_dir, n) for n in staged}
     out["key_audit"] = replace_table(key_audit(raw), table_path(lake, "warehouse", "key_audit"))
+    if register:
+        for name in [*staged, "rejected_rows"]:
+            register_table(spark, "staging", name, table_path(lake, "staging", name))
+        for name in ("customer_dim", "product_dim", "date_dim", "sales_fact", "key_audit"):
+            register_table(spark, "warehouse", name, table_path(lake, "warehouse", name))
     return out
 
 
@@ -491,6 +500,7 @@ def warehouse_reports(spark: SparkSession, tables_dir: str, lake: str | None = N
     reports = {}
     for name, df in all_reports(rollup, star).items():
         reports[name] = replace_table(df, table_path(lake, "reports", name))
+        register_table(spark, "reports", name, table_path(lake, "reports", name))
     counts = _counts(spark, "report_name", reports).collect()
     for df in (rollup, star.customer_dim, star.product_dim):
         df.unpersist()

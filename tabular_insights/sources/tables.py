@@ -45,3 +45,15 @@ def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+def register_table(spark: SparkSession, database: str, name: str, path: str) -> None:
+    """Expose a written layer as ``database.name`` in the session catalog.
+
+    The namespace is created when absent.  The table is external: dropping an
+    earlier entry of the same name removes only catalog metadata, never data,
+    and the new entry points at ``path``.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}'")

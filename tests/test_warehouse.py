@@ -67,3 +67,10 @@ def test_star_rerun_replaces(spark, sf001, tmp_path):
     assert set(first) == {"customer_dim", "product_dim", "date_dim", "sales_fact", "rejected_rows"}
     reports = {r.report_name: r.rows for r in w.warehouse_reports(spark, sf001, str(tmp_path)).collect()}
     assert reports["top_spenders"] == 8 and reports["profitable_products"] == 15
+
+
+def test_star_tables_are_registered(spark, sf001, tmp_path):
+    w.warehouse_reports(spark, sf001, str(tmp_path))
+    assert spark.table("warehouse.sales_fact").count() == spark.read.parquet(f"{tmp_path}/warehouse/sales_fact").count()
+    assert spark.table("reports.top_spenders").count() == 8
+    assert spark.table("staging.rejected_rows").count() >= 0
