@@ -372,3 +372,56 @@ def stream_monthly_revenue(spark: SparkSession, tables_dir: str, lake: str | Non
 
 def read_bronze(spark: SparkSession, lake: str) -> DataFrame | None:
     return read_layer(spark, _bronze_path(lake))
+
+
+# --------------------------------------------------------------------------
+# Further feed audits
+# --------------------------------------------------------------------------
+
+def sales_customer_attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose email or shipping address differs between their raw rows.
+
+    Silver fills missing names and emails from a customer's nearest row, so a
+    customer with several emails or addresses gets whichever is nearest; this
+    lists the customers where that choice matters.
+    """
+    feed = read_table(spark, tables_dir, FEED)
+    per_customer = feed.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("cust_id")).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.count_distinct("email").cast("long").alias("emails"),
+        F.count_distinct("shipping_address").cast("long").alias("addresses"),
+    )
+    return per_customer.where((F.col("emails") > 1) | (F.col("addresses") > 1))
+
+
+def sales_late_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per landing month and whole months of delay between purchase and landing.
+
+    A late purchase must be counted in its own month even when it lands much
+    later; this shows how far back each month's landing files reach.
+    """
+    feed = read_table(spark, tables_dir, FEED)
+    day = parse_mdy_date("purchase_date")
+    landed = F.to_date("landed_at")
+    delay = (F.year(landed) * 12 + F.month(landed)) - (F.year(day) * 12 + F.month(day))
+    return (
+        feed.where(day.isNotNull())
+        .groupBy(month_label(landed).alias("landing_month"), delay.cast("int").alias("months_late"))
+        .agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    )
+
+
+def sales_shared_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product names carried by more than one product id in the raw feed.
+
+    Gold ranks products by (id, name), so ids sharing a name stay separate;
+    silver's mean imputation groups by name, so they share price means.
+    """
+    feed = read_table(spark, tables_dir, FEED)
+    return (
+        feed.where(F.col("product_name").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy("product_name")
+        .agg(F.count_distinct("product_id").cast("long").alias("product_ids"),
+             F.count(F.lit(1)).cast("long").alias("rows"))
+        .where(F.col("product_ids") > 1)
+    )

@@ -156,3 +156,21 @@ WITH lines AS (SELECT DISTINCT ON (landing_file, line_no) * FROM sales_feed),
 dated AS (SELECT {_MDY} AS day, {_number('total_price')} AS total FROM lines)
 SELECT strftime(day, '%Y-%m') AS purchase_month, COUNT(*) AS rows, SUM(total) AS revenue
 FROM dated WHERE day IS NOT NULL GROUP BY 1"""
+
+SALES_CUSTOMER_ATTRIBUTE_CHANGES_SQL = """
+SELECT id AS cust_id, COUNT(*) AS rows, COUNT(DISTINCT email) AS emails,
+       COUNT(DISTINCT shipping_address) AS addresses
+FROM sales_feed WHERE id IS NOT NULL GROUP BY id
+HAVING COUNT(DISTINCT email) > 1 OR COUNT(DISTINCT shipping_address) > 1"""
+
+SALES_LATE_PURCHASES_SQL = f"""
+WITH d AS (SELECT CAST(landed_at AS DATE) AS landed, {_MDY} AS day FROM sales_feed)
+SELECT strftime(landed, '%Y-%m') AS landing_month,
+       CAST((year(landed) * 12 + month(landed)) - (year(day) * 12 + month(day)) AS INTEGER) AS months_late,
+       COUNT(*) AS rows
+FROM d WHERE day IS NOT NULL GROUP BY 1, 2"""
+
+SALES_SHARED_PRODUCT_NAMES_SQL = """
+SELECT product_name, COUNT(DISTINCT product_id) AS product_ids, COUNT(*) AS rows
+FROM sales_feed WHERE product_name IS NOT NULL AND product_id IS NOT NULL
+GROUP BY product_name HAVING COUNT(DISTINCT product_id) > 1"""

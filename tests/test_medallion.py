@@ -25,6 +25,9 @@ AUDITS = [
     ("sales_non_numeric_values", q.SALES_NON_NUMERIC_VALUES_SQL),
     ("sales_payment_spellings", q.SALES_PAYMENT_SPELLINGS_SQL),
     ("sales_category_spellings", q.SALES_CATEGORY_SPELLINGS_SQL),
+    ("sales_customer_attribute_changes", q.SALES_CUSTOMER_ATTRIBUTE_CHANGES_SQL),
+    ("sales_late_purchases", q.SALES_LATE_PURCHASES_SQL),
+    ("sales_shared_product_names", q.SALES_SHARED_PRODUCT_NAMES_SQL),
 ]
 
 
