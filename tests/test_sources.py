@@ -24,3 +24,17 @@ def test_staging_csv_rejects_bad_lines(spark, tmp_path):
     bad = rejected.collect()
     assert len(bad) == 1 and bad[0].line == "B-2,Bob,4O"
     assert loaded.where(F.col("age").isNull()).count() == 0
+
+
+def test_column_fixes(spark):
+    from tabular_insights.operators.columns import drop_matching, drop_repeated_columns, project, strip_names
+
+    df = spark.createDataFrame([(0, 1, "a", 2)], ["Unnamed: 0", " price ", "name", "price"])
+    cleaned = drop_repeated_columns(strip_names(drop_matching(df)))
+    assert cleaned.columns == ["price", "name"]
+    assert tuple(cleaned.first()) == (1, "a")
+    try:
+        project(cleaned, ["name", "nope"])
+        raise AssertionError("unknown column accepted")
+    except ValueError:
+        pass
