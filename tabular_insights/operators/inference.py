@@ -153,24 +153,25 @@ def tukey_hsd(df: DataFrame, y: str, group: str, level: float = 0.95, names=("gr
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r of every pair (later column first) over pairwise-complete rows, one scan."""
+    """Pearson r of every pair (later column first) over pairwise-complete rows, one scan.
+
+    Each row is stacked once per pair as (pair, x, y) and the co-moments are
+    aggregated per pair; partial aggregation combines the stacked rows within
+    each task, so only one small row per pair and task is shuffled.
+    """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[:i]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        ya, xb = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [F.regr_count(ya, xb).alias(f"n{k}"), F.regr_sxy(ya, xb).alias(f"sxy{k}"),
-                 F.regr_sxx(ya, xb).alias(f"sxx{k}"), F.regr_syy(ya, xb).alias(f"syy{k}")]
-    row = df.agg(*aggs)
-    entries = []
-    for k, (a, b) in enumerate(pairs):
-        denom = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        r = F.when((F.col(f"n{k}") >= 2) & (denom > 0), F.col(f"sxy{k}") / denom)
-        entries.append(F.struct(
-            F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-            F.col(f"n{k}").cast("long").alias("n"),
-            F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)).alias("r"),
-        ))
-    return row.select(F.inline(F.array(*entries)))
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                 F.col(a).cast("double").alias("y"), F.col(b).cast("double").alias("x"))
+        for a, b in pairs
+    ])))
+    moments = stacked.groupBy("column_a", "column_b").agg(
+        F.regr_count("y", "x").cast("long").alias("n"),
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+    )
+    denom = F.sqrt(F.col("sxx") * F.col("syy"))
+    r = F.when((F.col("n") >= 2) & (denom > 0), F.col("sxy") / denom)
+    return moments.select("column_a", "column_b", "n", F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)).alias("r"))
 
 
 def top_code(df: DataFrame, c: str, share: float = 0.02, name: str | None = None) -> DataFrame:
