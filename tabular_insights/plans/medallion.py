@@ -67,23 +67,30 @@ LANDING_ORDER = ["landed_at", "landing_file", "line_no"]
 # Bronze
 # --------------------------------------------------------------------------
 
-def new_landing_rows(batch: DataFrame, ingested_files: DataFrame | None) -> DataFrame:
-    """Lines of files not ingested before, one row per (file, line).
+def new_landing_rows(
+    batch: DataFrame, ingested_files: DataFrame | None = None, ingested_lines: DataFrame | None = None
+) -> DataFrame:
+    """Lines not ingested before, one row per (landing file, line).
 
     A file delivered twice under one name carries identical lines, so any copy
-    of a (file, line) pair will do.
+    of a (file, line) pair will do, and a line whose (file, line) pair an
+    earlier batch ingested adds nothing.  A large landing file may reach the
+    stream in several parts, so the check is per line; the small registry of
+    ingested file names first narrows it to the files seen before.
     """
     rows = batch.dropDuplicates(["landing_file", "line_no"])
-    if ingested_files is not None:
-        seen = ingested_files.select("landing_file").distinct()
-        rows = rows.join(seen, on="landing_file", how="left_anti")
+    if ingested_files is not None and ingested_lines is not None:
+        names = rows.select("landing_file").distinct()
+        seen_files = ingested_files.select("landing_file").join(names, "landing_file", "left_semi").distinct()
+        seen_lines = ingested_lines.select("landing_file", "line_no").join(seen_files, "landing_file", "left_semi")
+        rows = rows.join(seen_lines, on=["landing_file", "line_no"], how="left_anti")
     return rows
 
 
 def to_bronze(rows: DataFrame, first_id: int = 1) -> DataFrame:
     """Number landing rows from ``first_id`` and shape them as bronze.
 
-    Keeps the landing file name as ``_landing_file`` for lineage.
+    Keeps the landing file name and line as ``_landing_file`` and ``_line_no`` for lineage.
     """
     keyed = assign_sequence(rows, [F.col(c).asc_nulls_first() for c in LANDING_ORDER], "order_id", first_id)
     return keyed.select(
@@ -94,6 +101,7 @@ def to_bronze(rows: DataFrame, first_id: int = 1) -> DataFrame:
         parse_mdy_date("purchase_date").alias("purchase_date"),
         "delivery_period", "payment_method", "shipping_address", "total_price",
         F.col("landing_file").alias("_landing_file"),
+        F.col("line_no").alias("_line_no"),
     )
 
 

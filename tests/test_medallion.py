@@ -104,3 +104,30 @@ def test_group_fill_carries_across_chunks(spark):
     whole = {r.id: r.v for r in fill_within_group(df, ["v"], "k", "id").collect()}
     expected = {1: "x", 2: "x", 3: "x", 4: "x", 5: "y", 6: "y", 7: "z", 8: None, 9: "z"}
     assert small == expected and whole == expected
+
+
+def test_streams_over_many_landing_files(spark, odd, tmp_path):
+    """The feed split into many files, read two files per micro-batch, gives the one-pass answers."""
+    from tabular_insights.streaming.sales import ingest_bronze, monthly_revenue_stream
+
+    tables = tmp_path / "tables"
+    feed = spark.read.parquet(f"{odd}/sales_feed.parquet")
+    # Six parquet files; the lines of one landing file are spread over several of them,
+    # so a landing file reaches the stream in parts across micro-batches.
+    feed.repartition(6, F.xxhash64("landing_file", "line_no")).write.parquet(str(tables / "sales_feed.parquet"))
+    lake = str(tmp_path / "lake")
+    ingest_bronze(spark, str(tables), lake, max_files_per_trigger=2)
+    ingest_bronze(spark, str(tables), lake, max_files_per_trigger=2)
+    bronze = spark.read.parquet(f"{lake}/bronze/sales")
+    assert bronze.select("_batch_id").distinct().count() >= 3
+    ids = sorted(r.order_id for r in bronze.select("order_id").collect())
+    assert ids == list(range(1, len(ids) + 1))
+    # Every distinct (file, line) exactly once, whichever batch its parts came in.
+    assert len(ids) == feed.select("landing_file", "line_no").distinct().count()
+    assert bronze.select("_landing_file", "_line_no").distinct().count() == len(ids)
+    # Ids follow landing order across batches only when batches arrive in landing order;
+    # here they are consecutive and unique.
+    totals = monthly_revenue_stream(spark, str(tables), lake, max_files_per_trigger=2)
+    again = monthly_revenue_stream(spark, str(tables), lake, max_files_per_trigger=2)
+    assert sorted(totals.collect()) == sorted(again.collect())
+    assert_matches(totals, odd, q.STREAM_MONTHLY_REVENUE_SQL)
