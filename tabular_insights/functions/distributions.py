@@ -1,10 +1,10 @@
 """Probability functions for the statistical tests.
 
 Tail probabilities and critical values are needed only for aggregated rows
-(one per group, term or test), so they are plain Python/NumPy functions with
-thin pandas-UDF wrappers for use on small aggregated DataFrames.  The normal
-quantile is also offered as a Spark column expression, because Q-Q points
-need it for every row.
+(one per group, term or test), so they are plain Python/NumPy functions
+evaluated where those few rows are read back; nothing here runs on
+executors.  The normal quantile is also offered as a Spark column
+expression, because Q-Q points need it for every row.
 
 * Student's t and F tails come from the regularised incomplete beta function,
   evaluated by its continued fraction (modified Lentz method).
@@ -19,11 +19,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
 
 _TINY = 1e-300
 _EPS = 1e-15
@@ -246,32 +243,3 @@ def normal_quantile_col(p: Column) -> Column:
         .when(F.abs(q) <= 0.425, central)
         .otherwise(F.when(q < 0, -tail).otherwise(tail))
     )
-
-
-# --- pandas UDF wrappers for aggregated rows ---------------------------------
-
-def _nan_to_none(values) -> pd.Series:
-    s = pd.Series(values, dtype="float64")
-    return s.where(~s.isna(), None)
-
-
-@pandas_udf(DoubleType())
-def t_quantile_udf(p: pd.Series, df: pd.Series) -> pd.Series:
-    return _nan_to_none([
-        t_quantile(float(a), float(b)) if pd.notna(a) and pd.notna(b) else math.nan for a, b in zip(p, df)
-    ])
-
-
-@pandas_udf(DoubleType())
-def t_two_sided_p_udf(t: pd.Series, df: pd.Series) -> pd.Series:
-    return _nan_to_none([
-        t_two_sided_p(float(a), float(b)) if pd.notna(a) and pd.notna(b) else math.nan for a, b in zip(t, df)
-    ])
-
-
-@pandas_udf(DoubleType())
-def f_upper_tail_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
-    return _nan_to_none([
-        f_upper_tail(float(a), float(b), float(c)) if pd.notna(a) and pd.notna(b) and pd.notna(c) else math.nan
-        for a, b, c in zip(f, d1, d2)
-    ])

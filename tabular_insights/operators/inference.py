@@ -20,64 +20,72 @@ from tabular_insights.functions.distributions import (
     f_upper_tail,
     studentized_range_cdf,
     studentized_range_quantile,
-    t_quantile_udf,
+    t_quantile,
     t_two_sided_p,
-    t_two_sided_p_udf,
 )
 
 
+def _finite(x):
+    return None if x is None or (isinstance(x, float) and not math.isfinite(x)) else x
+
+
 def mean_interval(df: DataFrame, c: str, by: str, level: float = 0.95) -> DataFrame:
-    """Mean +/- t(1 - alpha/2, n - 1) sd / sqrt(n) per group; null limits when n < 2."""
-    stats = df.groupBy(by).agg(
-        F.count(c).cast("long").alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("sd"))
-    usable = F.col("n") >= 2
-    t_crit = F.when(usable, t_quantile_udf(F.lit(0.5 + level / 2), (F.col("n") - 1).cast("double")))
-    out = stats.withColumn("sd", F.when(usable, F.col("sd"))).withColumn("t_crit", t_crit)
-    out = out.withColumn("margin", F.col("t_crit") * F.col("sd") / F.sqrt(F.col("n").cast("double")))
-    return out.select(
-        by, "n", "mean", "sd", "t_crit", "margin",
-        (F.col("mean") - F.col("margin")).alias("lower"), (F.col("mean") + F.col("margin")).alias("upper"),
-    )
+    """Mean +/- t(1 - alpha/2, n - 1) sd / sqrt(n) per group; null limits when n < 2.
+
+    The group moments are one aggregated row per group; the critical values
+    are evaluated on those rows.
+    """
+    groups = df.groupBy(by).agg(
+        F.count(c).cast("long").alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("sd")).collect()
+    out = []
+    for g in groups:
+        n, mean, sd = g["n"], g["mean"], g["sd"]
+        if n >= 2 and sd is not None:
+            crit = t_quantile(0.5 + level / 2, n - 1)
+            margin = crit * sd / math.sqrt(n)
+            out.append((g[by], n, mean, sd, crit, margin, mean - margin, mean + margin))
+        else:
+            out.append((g[by], n, mean, None, None, None, None, None))
+    field = df.schema[by].dataType.simpleString()
+    return df.sparkSession.createDataFrame(out, (
+        f"`{by}` {field}, n bigint, mean double, sd double, t_crit double, margin double, "
+        "lower double, upper double"))
 
 
 def one_sample_t(df: DataFrame, c: str, mu: float = 0.0, level: float = 0.95) -> DataFrame:
     """One-sample t test of mean ``mu`` with a two-sided p-value and interval."""
-    stats = df.agg(F.count(c).cast("long").alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("sd"))
-    se = F.col("sd") / F.sqrt(F.col("n").cast("double"))
-    dof = (F.col("n") - 1).cast("double")
-    out = stats.select(
-        "n", "mean", "sd", ((F.col("mean") - F.lit(mu)) / se).alias("t_value"), dof.alias("df"), se.alias("__se"))
-    crit = t_quantile_udf(F.lit(0.5 + level / 2), F.col("df"))
-    return out.select(
-        "n", "mean", "sd", "t_value", "df",
-        t_two_sided_p_udf(F.col("t_value"), F.col("df")).alias("p_value"),
-        (F.col("mean") - crit * F.col("__se")).alias("lower"),
-        (F.col("mean") + crit * F.col("__se")).alias("upper"),
-    )
+    r = df.agg(F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("sd")).first()
+    n, mean, sd = r["n"], r["mean"], r["sd"]
+    row = (n, mean, sd, None, None, None, None, None)
+    if n >= 2 and sd:
+        se = sd / math.sqrt(n)
+        t = (mean - mu) / se
+        crit = t_quantile(0.5 + level / 2, n - 1)
+        row = (n, mean, sd, t, float(n - 1), _finite(t_two_sided_p(t, n - 1)), mean - crit * se, mean + crit * se)
+    return df.sparkSession.createDataFrame([row], (
+        "n bigint, mean double, sd double, t_value double, df double, p_value double, lower double, upper double"))
 
 
 def welch_t(df: DataFrame, c: str, group: str, first, second, level: float = 0.95) -> DataFrame:
     """Welch two-sample t test of ``c`` between two values of ``group`` (first minus second)."""
     def side(code, i):
         v = F.when(F.col(group) == code, F.col(c))
-        return [F.count(v).cast("long").alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.var_samp(v).alias(f"v{i}")]
-
-    stats = df.agg(*side(first, 1), *side(second, 2))
-    a = F.col("v1") / F.col("n1")
-    b = F.col("v2") / F.col("n2")
-    se = F.sqrt(a + b)
-    dof = F.pow(a + b, 2) / (F.pow(a, 2) / (F.col("n1") - 1) + F.pow(b, 2) / (F.col("n2") - 1))
-    out = stats.select(
-        "n1", "n2", "mean1", "mean2", (F.col("mean1") - F.col("mean2")).alias("diff"), se.alias("__se"),
-        dof.alias("df"))
-    out = out.withColumn("t_value", F.col("diff") / F.col("__se"))
-    crit = t_quantile_udf(F.lit(0.5 + level / 2), F.col("df"))
-    return out.select(
-        "n1", "n2", "mean1", "mean2", "diff", "t_value", "df",
-        t_two_sided_p_udf(F.col("t_value"), F.col("df")).alias("p_value"),
-        (F.col("diff") - crit * F.col("__se")).alias("lower"),
-        (F.col("diff") + crit * F.col("__se")).alias("upper"),
-    )
+        return [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.var_samp(v).alias(f"v{i}")]
+
+    r = df.agg(*side(first, 1), *side(second, 2)).first()
+    n1, n2, m1, m2, v1, v2 = r["n1"], r["n2"], r["mean1"], r["mean2"], r["v1"], r["v2"]
+    row = (n1, n2, m1, m2, None, None, None, None, None, None)
+    if n1 >= 2 and n2 >= 2 and v1 is not None and v2 is not None and (v1 > 0 or v2 > 0):
+        a, b = v1 / n1, v2 / n2
+        se = math.sqrt(a + b)
+        dof = (a + b) ** 2 / (a * a / (n1 - 1) + b * b / (n2 - 1))
+        diff = m1 - m2
+        t = diff / se
+        crit = t_quantile(0.5 + level / 2, dof)
+        row = (n1, n2, m1, m2, diff, t, dof, _finite(t_two_sided_p(t, dof)), diff - crit * se, diff + crit * se)
+    return df.sparkSession.createDataFrame([row], (
+        "n1 bigint, n2 bigint, mean1 double, mean2 double, diff double, t_value double, df double, "
+        "p_value double, lower double, upper double"))
 
 
 @dataclass
