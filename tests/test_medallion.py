@@ -131,3 +131,44 @@ def test_streams_over_many_landing_files(spark, odd, tmp_path):
     again = monthly_revenue_stream(spark, str(tables), lake, max_files_per_trigger=2)
     assert sorted(totals.collect()) == sorted(again.collect())
     assert_matches(totals, odd, q.STREAM_MONTHLY_REVENUE_SQL)
+
+
+def test_silver_step_order_case(spark):
+    """A hand-worked case where the order of the repairs decides which rows survive."""
+    import datetime as dt
+
+    # Made-up bronze rows; columns not listed hold a constant.
+    rows = [
+        (1, "c1", None, "p1", "Lamp", "Electrnics", "10", 2, dt.date(2024, 1, 30), "2", "Credit_Card", "20"),
+        (2, "c1", "Ana", "p1", "Lamp", None, "abc", 3, dt.date(2024, 1, 31), " ", "COD", None),
+        (3, "c2", "Bo", "p1", "Lamp", "electronics ", "20", 1, dt.date(2024, 2, 27), "5", "PayPal", "25"),
+        (4, "c2", None, "p2", "Chips", "Food & Snacks", "4", 5, dt.date(2024, 2, 28), "1", " Debit ", "$21"),
+        (5, "c2", "Bo", "p2", None, None, None, 1, dt.date(2024, 3, 1), "1", "cash", "4"),
+        (6, "c3", "Cy", "p3", "Hat", "clothing", "8", 1, dt.date(2024, 3, 2), None, "cash", "8"),
+        (7, "c3", None, "p2", "Chips", "snacks", "4", 1, dt.date(2024, 3, 3), "1", "cash", "4"),
+        (8, "c1", "Ana", "p2", "Chips", "snacks", "4", 1, None, "1", "cash", "4"),
+    ]
+    bronze = spark.createDataFrame(rows, (
+        "order_id long, cust_id string, first_name string, product_id string, product_name string, "
+        "product_category string, product_price string, quantity_sold int, purchase_date date, "
+        "delivery_period string, payment_method string, total_price string"))
+    for c in ("last_name", "gender", "email", "shipping_address"):
+        bronze = bronze.withColumn(c, F.lit("x"))
+    silver = m.to_silver(bronze.select(*m.BRONZE_COLUMNS), chunk_rows=2).orderBy("order_id").collect()
+    got = [(r.order_id, r.first_name, r.product_category, r.product_price, r.delivery_period, r.payment_method,
+            r.total_price, r.delivery_date) for r in silver]
+    assert got == [
+        (1, "Ana", "electronics", 10.0, 2, "credit", 20.0, dt.date(2024, 2, 1)),
+        (2, "Ana", "electronics", 15.0, 3, "cash", 45.0, dt.date(2024, 2, 3)),
+        (3, "Bo", "electronics", 20.0, 5, "wallet", 25.0, dt.date(2024, 3, 3)),
+        (4, "Bo", "snacks", 4.0, 1, "debit", 20.0, dt.date(2024, 2, 29)),
+    ]
+    frame = spark.createDataFrame(silver)
+    assert {r.product_category: r.total_price for r in m.gold_sales_by_category_of(frame).collect()} == {
+        "electronics": 90.0, "snacks": 20.0}
+    assert [(r.product_name, r.quantity_sold) for r in m.gold_top_products_of(frame).collect()] == [
+        ("Lamp", 6), ("Chips", 5)]
+    assert [(r.customer_name, r.total_price) for r in m.gold_top_customers_of(frame).collect()] == [
+        ("Ana x", 65.0), ("Bo x", 45.0)]
+    assert [(r.purchase_month, r.total_price) for r in m.gold_monthly_sales_of(frame).collect()] == [
+        ("2024-01", 65.0), ("2024-02", 45.0)]
