@@ -19,6 +19,10 @@ from pyspark.sql import SparkSession
 
 LAKE_CONF = "tabular_insights.lake.dir"
 
+# Version of the lake's table layout; a layout change starts a new default lake
+# instead of appending to tables written in an older layout.
+LAYOUT_VERSION = "v2"
+
 
 def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
@@ -56,7 +60,7 @@ def lake_dir(spark: SparkSession, tables_dir: str, lake: str | None = None) -> s
         return lake
     base = spark.conf.get(LAKE_CONF, None) or _join(warehouse_dir(spark), "tabular_insights")
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return _join(base, tag)
+    return _join(base, LAYOUT_VERSION, tag)
 
 
 def table_path(lake: str, *parts: str) -> str:
