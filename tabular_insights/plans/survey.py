@@ -39,6 +39,7 @@ from tabular_insights.operators.inference import (
     tukey_hsd,
     welch_t,
 )
+from tabular_insights.operators.ml import spread
 from tabular_insights.operators.sequence import assign_sequence
 from tabular_insights.sources.tables import read_table
 
@@ -421,7 +422,7 @@ def _forest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def income_forest_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impurity importance of each predictor in the income forest, as shares summing to 1."""
-    model = income_forest_pipeline().fit(_forest_rows(spark, tables_dir))
+    model = income_forest_pipeline().fit(spread(_forest_rows(spark, tables_dir)))
     importances = model.stages[-1].featureImportances.toArray().tolist()
     order = sorted(range(len(importances)), key=lambda i: (-importances[i], FOREST_PREDICTORS[i]))
     rank = {i: r + 1 for r, i in enumerate(order)}
@@ -437,7 +438,7 @@ def income_permutation_importance(spark: SparkSession, tables_dir: str, seed: in
     pairing the held-out rows in id order with the same rows in a seeded hash
     order, both ranks from distributed sorts.
     """
-    rows = _forest_rows(spark, tables_dir)
+    rows = spread(_forest_rows(spark, tables_dir))
     held_out = (F.abs(F.xxhash64(F.lit(seed), F.col("respondent_id"))) % 4) == 0
     model = income_forest_pipeline(seed=seed).fit(rows.where(~held_out))
     test = rows.where(held_out)
