@@ -33,7 +33,8 @@ def mean_interval(df: DataFrame, c: str, by: str, level: float = 0.95) -> DataFr
     """Mean +/- t(1 - alpha/2, n - 1) sd / sqrt(n) per group; null limits when n < 2.
 
     The group moments are one aggregated row per group; the critical values
-    are evaluated on those rows.
+    are evaluated on those rows, so the grouping is meant for a modest number
+    of groups (categories, not identifiers).
     """
     groups = df.groupBy(by).agg(
         F.count(c).cast("long").alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("sd")).collect()
@@ -101,7 +102,11 @@ class GroupMoments:
 
 
 def group_moments(df: DataFrame, y: str, group: str) -> GroupMoments:
-    """Count, mean and sample variance of ``y`` per group value (one row per group)."""
+    """Count, mean and sample variance of ``y`` per group value.
+
+    One row per group is read back (the tests need every pair of groups), so
+    ``group`` should be a categorical column with a modest number of values.
+    """
     rows = (
         df.where(F.col(y).isNotNull() & F.col(group).isNotNull())
         .groupBy(group)
