@@ -74,3 +74,25 @@ def test_star_tables_are_registered(spark, sf001, tmp_path):
     assert spark.table("warehouse.sales_fact").count() == spark.read.parquet(f"{tmp_path}/warehouse/sales_fact").count()
     assert spark.table("reports.top_spenders").count() == 8
     assert spark.table("staging.rejected_rows").count() >= 0
+
+
+def test_key_audit_compares_order_dates_as_days(spark):
+    # Made-up staging rows: one day written two ways, one day with two ship dates, one bad date.
+    dates = spark.createDataFrame(
+        [("2020-01-01", "2020-01-03"), ("2020-01-01 00:00:00", "2020-01-03"),
+         ("2020-01-02", "2020-01-04"), ("2020-01-02", "2020-01-05"), ("2020-02-30", None), (None, None)],
+        "order_date string, ship_date string",
+    ).select("*", F.lit(2020).alias("year"), F.lit(1).alias("quarter"), F.lit(1).alias("month"), F.lit(1).alias("day"))
+    empty = {
+        "stg_customers": spark.createDataFrame([("A", "x")], "customer_id string, customer_name string"),
+        "stg_products": spark.createDataFrame([("P", "x")], "product_id string, product_name string"),
+        "stg_orders": spark.createDataFrame([("o", "A", "Q")], "order_id string, customer_id string, product_id string"),
+    }
+    audit = {(r.table_name, r.column_name, r.check): r.violations
+             for r in w.key_audit({**empty, "stg_dates": dates}).collect()}
+    assert audit[("stg_dates", "order_date", "null")] == 1
+    assert audit[("stg_dates", "order_date", "repeated")] == 2
+    assert audit[("stg_dates", "order_date", "conflicting")] == 1
+    assert audit[("stg_orders", "product_id", "orphan")] == 1
+    assert audit[("stg_orders", "customer_id", "orphan")] == 0
+    assert len(audit) == 16
