@@ -69,6 +69,13 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
+    def prefixes(self, size: int) -> np.ndarray:
+        """Hash of the first ``size`` characters of each word, or of a shorter word whole."""
+        characters = np.flatnonzero((self.data & 0xC0) != 0x80)
+        after = np.searchsorted(characters, self.starts) + size
+        ends = np.append(characters, np.full(size + 1, len(self.data)))[after]
+        return hash_spans(_BYTE_VALUES[self.data], self.starts, np.minimum(ends, self.ends))
+
     def runs(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every run of ``width`` words within one text: first word, text and hash."""
         text = self.text_of
