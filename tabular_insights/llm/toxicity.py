@@ -115,7 +115,7 @@ def score_toxicity(
         # Features that point to toxic texts: far more often there than chance explains, given their rate in clean texts.
         clean = np.maximum(without - prior * with_it, 0) / (1 - prior) + 1 / max((~positive).sum(), 1)
         by_chance = clean * positive.sum()
-        strength = np.where((with_it * positive.sum() > by_chance + 4 * np.sqrt(by_chance) + 6) & (with_it > 3 * clean), with_it - clean, 0)
+        strength = np.where((with_it * positive.sum() > by_chance + 4 * np.sqrt(by_chance) + 6) & (with_it > 10 * clean), with_it - clean, 0)
         chosen = np.sort(np.argsort(-strength, kind="stable")[: min(FEATURES, int((strength > 0).sum()))])
         place = np.full(len(among), -1)
         place[chosen] = np.arange(len(chosen))
