@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabular_insights.llm.words import words
+from tabular_insights.session import ensure_checkpoint_dir
 
 POSITIVE_TEXTS = 6_000
 UNLABELLED_TEXTS = 12_000
 FEATURES = 4_096
+LEAST_TEXTS = 6
 STEM = 5
 _SLOTS = np.uint64((1 << 20) - 1)
 _MODULUS = 1_000_003
@@ -53,6 +55,31 @@ def _describe(batches):
             at += n
 
 
+def _count_features(batches):
+    """How many confirmed and other texts of each batch hold each feature."""
+    for batch in batches:
+        positive, lists = batch.column("positive").to_numpy(zero_copy_only=False), batch.column("features")
+        features, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        confirmed = np.bincount(columns, np.repeat(positive, lists.value_lengths().to_numpy()), len(features)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(features), pa.array(confirmed), pa.array(np.bincount(columns, minlength=len(features)) - confirmed)], ["feature", "confirmed", "others"])
+
+
+def _keep_features(among: np.ndarray):
+    """Number the chosen features of each text and leave the others out."""
+
+    def keep(batches):
+        for batch in batches:
+            lists = batch.column("features")
+            found = lists.flatten().to_numpy().view(np.uint64)
+            at = np.minimum(np.searchsorted(among, found), max(len(among) - 1, 0))
+            known = among[at] == found if len(among) else np.zeros(len(found), bool)
+            rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())[known]
+            offsets = np.searchsorted(rows, np.arange(len(lists) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("positive"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(at[known].astype(np.int32)))], ["positive", "columns"])
+
+    return keep
+
+
 def fit_non_negative(rows: np.ndarray, columns: np.ndarray, positive: np.ndarray, features: int, prior: float, steps: int = 400) -> np.ndarray:
     """Weights, the bias last, of a logistic model under the non-negative positive-unlabelled risk.
 
@@ -97,6 +124,7 @@ def score_toxicity(
     a confirmed text every score is 0.  An id labelled more than once takes its highest label;
     null ids are scored and not learned from; other columns are ignored.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = labels.where(learn).groupBy(F.col(id_col).cast("long").alias("id")).agg(F.max(label_col).alias("label")).where("label is not null and id is not null")
     prior = known.agg(F.avg(F.col("label").cast("double"))).first()[0] or 0.0
@@ -104,24 +132,21 @@ def score_toxicity(
         prior = min(prior, 0.9)
         confirmed = texts.join(_sampled(known.where("label = 1"), positive_texts).select("id"), "id", "left_semi").select("text", F.lit(True).alias("positive"))
         other = _sampled(texts.withColumn(id_col, F.col("id")).where(learn), unlabelled_texts).select("text", F.lit(False).alias("positive"))
-        table = confirmed.union(other).mapInArrow(_describe, "positive boolean, features array<long>").toArrow()
-        positive = table["positive"].to_numpy()
-        lists = table["features"].combine_chunks()
-        found = lists.flatten().to_numpy().view(np.uint64)
-        rows = np.repeat(np.arange(len(positive)), np.diff(lists.offsets.to_numpy()))
-        among, columns = np.unique(found, return_inverse=True)
-        with_it = np.bincount(columns, positive[rows], len(among)) / max(positive.sum(), 1)
-        without = np.bincount(columns, ~positive[rows], len(among)) / max((~positive).sum(), 1)
+        described = confirmed.union(other).mapInArrow(_describe, "positive boolean, features array<long>").checkpoint()
+        n_confirmed, n_others = described.agg(F.count_if("positive"), F.count_if(~F.col("positive"))).first()
+        counted = described.mapInArrow(_count_features, "feature long, confirmed long, others long").groupBy("feature").agg(F.sum("confirmed").alias("confirmed"), F.sum("others").alias("others"))
+        counted = counted.where(F.col("confirmed") > LEAST_TEXTS).toArrow()
+        with_it, without = counted["confirmed"].to_numpy() / max(n_confirmed, 1), counted["others"].to_numpy() / max(n_others, 1)
         # Features that point to toxic texts: far more often there than chance explains, given their rate in clean texts.
-        clean = np.maximum(without - prior * with_it, 0) / (1 - prior) + 1 / max((~positive).sum(), 1)
-        by_chance = clean * positive.sum()
-        strength = np.where((with_it * positive.sum() > by_chance + 4 * np.sqrt(by_chance) + 6) & (with_it > 10 * clean), with_it - clean, 0)
-        chosen = np.sort(np.argsort(-strength, kind="stable")[: min(FEATURES, int((strength > 0).sum()))])
-        place = np.full(len(among), -1)
-        place[chosen] = np.arange(len(chosen))
-        used = place[columns] >= 0
-        weights = fit_non_negative(rows[used], place[columns][used], positive, len(chosen), prior)
-        among = among[chosen]
+        clean = np.maximum(without - prior * with_it, 0) / (1 - prior) + 1 / max(n_others, 1)
+        by_chance = clean * n_confirmed
+        strength = np.where((with_it * n_confirmed > by_chance + 4 * np.sqrt(by_chance) + LEAST_TEXTS) & (with_it > 10 * clean), with_it - clean, 0)
+        features = counted["feature"].to_numpy().view(np.uint64)
+        among = np.sort(features[np.lexsort((features, -strength))[: min(FEATURES, int((strength > 0).sum()))]])
+        table = described.mapInArrow(_keep_features(among), "positive boolean, columns array<int>").toArrow()
+        positive, lists = table["positive"].to_numpy(), table["columns"].combine_chunks()
+        rows = np.repeat(np.arange(len(positive)), lists.value_lengths().to_numpy())
+        weights = fit_non_negative(rows, lists.flatten().to_numpy(), positive, len(among), prior)
 
     def score(batches):
         for batch in batches:
