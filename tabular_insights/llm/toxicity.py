@@ -130,7 +130,7 @@ def score_toxicity(
     prior = known.agg(F.avg(F.col("label").cast("double"))).first()[0] or 0.0
     if prior:
         prior = min(prior, 0.9)
-        confirmed = texts.join(_sampled(known.where("label = 1"), positive_texts).select("id"), "id", "left_semi").select("text", F.lit(True).alias("positive"))
+        confirmed = texts.join(F.broadcast(_sampled(known.where("label = 1"), positive_texts).select("id")), "id", "left_semi").select("text", F.lit(True).alias("positive"))
         other = _sampled(texts.withColumn(id_col, F.col("id")).where(learn), unlabelled_texts).select("text", F.lit(False).alias("positive"))
         described = confirmed.union(other).mapInArrow(_describe, "positive boolean, features array<long>").checkpoint()
         n_confirmed, n_others = described.agg(F.count_if("positive"), F.count_if(~F.col("positive"))).first()
