@@ -22,34 +22,27 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TINY = 1e-300
-_EPS = 1e-15
+_DEEPEST = 1 << 22
 
 
 def _beta_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        num = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + num * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + num / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        num = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + num * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + num / c
-        c = c if abs(c) > _TINY else _TINY
-        step = d * c
-        h *= step
-        if abs(step - 1.0) < _EPS:
-            break
-    return h
+    """Continued fraction 1/(1 + d1/(1 + d2/(1 + ...))) of the incomplete beta function.
+
+    It is evaluated from the inside out, twice as deep each time, until two depths agree.
+    """
+    depth, before = 32, math.nan
+    while depth <= _DEEPEST:
+        k = np.arange(1, depth + 1)
+        half = k // 2
+        odd = -(a + half) * (a + b + half) * x / ((a + 2 * half) * (a + 2 * half + 1))
+        even = half * (b - half) * x / ((a + 2 * half - 1) * (a + 2 * half))
+        value = 1.0
+        for d in np.where(k % 2 == 1, odd, even)[::-1].tolist():
+            value = 1.0 + d / value
+        if abs(value - before) <= 1e-14 * abs(value):
+            return 1.0 / value
+        depth, before = 2 * depth, value
+    raise ArithmeticError(f"incomplete beta function of ({a}, {b}, {x}) did not converge")
 
 
 def betainc(a: float, b: float, x: float) -> float:

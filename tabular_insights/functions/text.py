@@ -20,10 +20,10 @@ DECIMAL_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_NUMERAL = r"^[+-]?[0-9]+$"
 
 # Month/day/year with optional zero padding, four-digit year.
-MDY_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+MDY_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 # Year-month-day, optionally followed by a midnight time.
-YMD_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
+YMD_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -183,8 +183,9 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
     )
     denom = F.sqrt(F.col("sxx") * F.col("syy"))
-    r = F.when((F.col("n") >= 2) & (denom > 0), F.col("sxy") / denom)
-    return moments.select("column_a", "column_b", "n", F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)).alias("r"))
+    # Rounding can lift the ratio a little over 1; the clamp stays inside, as it would turn null into a number.
+    r = F.when((F.col("n") >= 2) & (denom > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / denom)))
+    return moments.select("column_a", "column_b", "n", r.alias("r"))
 
 
 def top_code(df: DataFrame, c: str, share: float = 0.02, name: str | None = None) -> DataFrame:

@@ -39,16 +39,17 @@ def assign_sequence(
         (r["pid"], r["n"])
         for r in staged.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
     )
-    offsets: list = []
-    running = start
+    offsets, running = {}, start
     for part, n in counts:
-        offsets += [F.lit(part), F.lit(running)]
+        offsets[part] = running
         running += n
-    if not offsets:
-        return staged.withColumn(name, F.lit(None).cast("long"))
-    offset_of = F.create_map(*offsets)
     position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    return staged.withColumn(name, (F.element_at(offset_of, pid) + position).cast("long"))
+    return staged.withColumn(name, (_by_partition(offsets, pid) + position).cast("long"))
+
+
+def _by_partition(values: dict[int, int], partition: Column) -> Column:
+    """The value of each row's partition, by its place in an array."""
+    return F.get(F.lit([values.get(i, 0) for i in range(max(values, default=0) + 1)]), partition)
 
 
 def max_or(df: DataFrame | None, column: str, default: int = 0) -> int:
@@ -83,17 +84,16 @@ def running_totals(
         (r["__pid"], [r[c] or 0 for c in columns])
         for r in tagged.groupBy("__pid").agg(*[F.sum(c).alias(c) for c in columns]).collect()
     )
-    offsets = {c: [] for c in columns}
+    offsets = {c: {} for c in columns}
     running = [0] * len(columns)
     for part, totals in sums:
         for i, c in enumerate(columns):
-            offsets[c] += [F.lit(part), F.lit(running[i])]
+            offsets[c][part] = running[i]
             running[i] += totals[i]
     inside = Window.partitionBy("__pid").orderBy("__pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = tagged
     for c in columns:
-        base = F.element_at(F.create_map(*offsets[c]), F.col("__pid")) if offsets[c] else F.lit(0)
-        out = out.withColumn(f"{c}{suffix}", base + F.sum(c).over(inside))
+        out = out.withColumn(f"{c}{suffix}", _by_partition(offsets[c], F.col("__pid")) + F.sum(c).over(inside))
     if groups:
         starts = out.groupBy(*groups).agg(
             *[F.min(F.col(f"{c}{suffix}") - F.col(c)).alias(f"__start_{c}") for c in columns])

@@ -27,6 +27,7 @@ from tabular_insights.functions.text import (
     PAYMENT_SYNONYMS,
     canonicalize,
     is_blank,
+    is_decimal_numeral,
     month_label,
     parse_mdy_date,
     to_number,
@@ -116,11 +117,26 @@ def bronze_audit(bronze: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"))
         .select(F.lit("repeated").alias("check"), F.lit("order_id").alias("column_name"), F.col("count").cast("long"))
     )
-    prices = non_numeric_counts(bronze, ["product_price"]).select(
+    prices = non_numeric_counts(bronze, ["product_price", "total_price"]).select(
         F.lit("non_numeric").alias("check"), "column_name", F.col("failing").alias("count"))
     return missing.unionByName(blank).unionByName(repeated).unionByName(prices)
 
 
+def bronze_file_audit(bronze: DataFrame) -> DataFrame:
+    """The audit of each landing file: rows that fail each check, zeros included."""
+    checks = [("missing", c, F.col(c).isNull()) for c in BRONZE_COLUMNS]
+    checks += [("blank", "delivery_period", is_blank("delivery_period"))]
+    checks += [("non_numeric", c, ~is_decimal_numeral(c)) for c in ("product_price", "total_price")]
+    counts = bronze.groupBy("_landing_file").agg(
+        F.count(F.lit(1)).alias("batch_rows"), *[F.count_if(failing).alias(f"n{i}") for i, (_, _, failing) in enumerate(checks)])
+    ids = bronze.groupBy("_landing_file", "order_id").agg(F.count(F.lit(1)).alias("copies"))
+    repeated = ids.groupBy("_landing_file").agg(F.sum(F.when(F.col("copies") > 1, F.col("copies")).otherwise(0)).alias("repeated"))
+    found = [F.struct(F.lit(check).alias("check"), F.lit(c).alias("column_name"), F.col(f"n{i}").alias("failing")) for i, (check, c, _) in enumerate(checks)]
+    found.append(F.struct(F.lit("repeated").alias("check"), F.lit("order_id").alias("column_name"), F.col("repeated").alias("failing")))
+    return counts.join(repeated, "_landing_file").select(F.col("_landing_file").alias("landing_file"), "batch_rows", F.inline(F.array(*found))).select(
+        "landing_file", "check", "column_name", "batch_rows", "failing")
+
+
 def bronze_frame(feed: DataFrame) -> DataFrame:
     """Bronze rows of a whole feed in one batch (no earlier state)."""
     return to_bronze(new_landing_rows(feed, None)).select(*BRONZE_COLUMNS)
@@ -224,24 +240,29 @@ def ingest_sales_bronze(spark: SparkSession, tables_dir: str, lake: str | None =
     """Append new landing files to the bronze table and return all of bronze."""
     from tabular_insights.streaming.sales import ingest_bronze
 
-    lake = lake_dir(spark, tables_dir, lake)
+    lake = lake_dir(spark, lake)
     ingest_bronze(spark, tables_dir, lake)
     return spark.read.parquet(_bronze_path(lake)).select(*BRONZE_COLUMNS)
 
 
+def bronze_audit_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values, blank periods, repeated ids and non-numeric prices of every landing file."""
+    return bronze_file_audit(to_bronze(new_landing_rows(read_table(spark, tables_dir, FEED))))
+
+
 def _silver(spark: SparkSession, tables_dir: str, lake: str | None) -> DataFrame:
     return to_silver(ingest_sales_bronze(spark, tables_dir, lake))
 
 
 def build_silver_sales(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Rebuild the silver table from all of bronze and return it."""
-    path = table_path(lake_dir(spark, tables_dir, lake), "silver", "sales")
+    path = table_path(lake_dir(spark, lake), "silver", "sales")
     return replace_table(_silver(spark, tables_dir, lake), path)
 
 
 def _gold(name: str, spark: SparkSession, tables_dir: str, lake: str | None, build=None) -> DataFrame:
     build = build or GOLD_TABLES[name]
-    path = table_path(lake_dir(spark, tables_dir, lake), "gold", name)
+    path = table_path(lake_dir(spark, lake), "gold", name)
     return replace_table(build(_silver(spark, tables_dir, lake)), path)
 
 
@@ -284,7 +305,7 @@ def refresh_medallion(spark: SparkSession, tables_dir: str, lake: str | None = N
     """
     from tabular_insights.streaming.sales import ingest_bronze
 
-    lake = lake_dir(spark, tables_dir, lake)
+    lake = lake_dir(spark, lake)
     ingest_bronze(spark, tables_dir, lake)
     bronze = spark.read.parquet(_bronze_path(lake)).select(*BRONZE_COLUMNS)
     silver = replace_table(to_silver(bronze), table_path(lake, "silver", "sales"))
@@ -375,7 +396,7 @@ def stream_monthly_revenue(spark: SparkSession, tables_dir: str, lake: str | Non
     """Running revenue per purchase month over the landing files, updated incrementally."""
     from tabular_insights.streaming.sales import monthly_revenue_stream
 
-    return monthly_revenue_stream(spark, tables_dir, lake_dir(spark, tables_dir, lake))
+    return monthly_revenue_stream(spark, tables_dir, lake_dir(spark, lake))
 
 
 def read_bronze(spark: SparkSession, lake: str) -> DataFrame | None:

@@ -337,6 +337,11 @@ def income_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _coefficients_frame(spark, linear_model(model_rows(spark, tables_dir), "income", race_categorical_terms()))
 
 
+def income_regression_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """OLS coefficients of income with race as one numeric code."""
+    return _coefficients_frame(spark, linear_model(model_rows(spark, tables_dir), "income", race_numeric_terms()))
+
+
 def income_regression_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """R-squared, adjusted R-squared, residual SE and F test of both income models."""
     rows = model_rows(spark, tables_dir)
@@ -396,7 +401,7 @@ FOREST_PREDICTORS = ["race", "gender", "gpa_band", "total_incarcerations", "hous
 CATEGORICAL_PREDICTORS = ["race", "gender", "gpa_band"]
 
 
-def income_forest_pipeline(trees: int = 500, seed: int = 42, max_depth: int = 12):
+def income_forest_pipeline(trees: int = 500, seed: int = 42, max_depth: int = 30):
     """Regression forest of income: categorical predictors indexed, a third tried per split, node size 5."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -422,7 +427,7 @@ def _forest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def income_forest_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impurity importance of each predictor in the income forest, as shares summing to 1."""
-    model = income_forest_pipeline().fit(spread(_forest_rows(spark, tables_dir)))
+    model = income_forest_pipeline().fit(spread(_forest_rows(spark, tables_dir), "respondent_id"))
     importances = model.stages[-1].featureImportances.toArray().tolist()
     order = sorted(range(len(importances)), key=lambda i: (-importances[i], FOREST_PREDICTORS[i]))
     rank = {i: r + 1 for r, i in enumerate(order)}
@@ -438,7 +443,7 @@ def income_permutation_importance(spark: SparkSession, tables_dir: str, seed: in
     pairing the held-out rows in id order with the same rows in a seeded hash
     order, both ranks from distributed sorts.
     """
-    rows = spread(_forest_rows(spark, tables_dir))
+    rows = spread(_forest_rows(spark, tables_dir), "respondent_id")
     held_out = (F.abs(F.xxhash64(F.lit(seed), F.col("respondent_id"))) % 4) == 0
     model = income_forest_pipeline(seed=seed).fit(rows.where(~held_out))
     test = rows.where(held_out)

@@ -72,6 +72,23 @@ def date_reject_reason() -> Column:
     )
 
 
+def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected staging rows, whole and with the columns at fault, ready to be repaired."""
+    bad_ship_date = (strip("ship_date") != "") & parse_ymd_date("ship_date").isNull()
+    faults = {
+        "stg_customers": {"age": customer_reject_reason().isNotNull()},
+        "stg_dates": {"order_date": parse_ymd_date("order_date").isNull(), "ship_date": F.coalesce(bad_ship_date, F.lit(False))},
+    }
+    parts = []
+    for table, bad in faults.items():
+        rows = read_table(spark, tables_dir, table)
+        columns = F.array_compact(F.array(*[F.when(fault, F.lit(c)) for c, fault in bad.items()]))
+        parts.append(rows.select(
+            F.lit(table).alias("table_name"), columns.alias("bad_columns"), F.array(*[F.col(c).cast("string") for c in rows.columns]).alias("row_values")))
+    reason = F.concat(F.lit("cannot be read as typed values: "), F.array_join("bad_columns", ", "))
+    return parts[0].unionByName(parts[1]).where(F.size("bad_columns") > 0).withColumn("reason", reason)
+
+
 def stage_customers(stg_customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed customer load: returns (loaded rows, rejected rows with reason).
 
@@ -113,7 +130,7 @@ def stage_all(spark: SparkSession, tables_dir: str) -> dict[str, tuple[DataFrame
 def load_staging_customers(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Load staged customers, quarantining rows with a bad age, keeping repeats."""
     loaded, rejected = stage_customers(read_table(spark, tables_dir, "stg_customers"))
-    lake = lake_dir(spark, tables_dir, lake)
+    lake = lake_dir(spark, lake)
     replace_table(rejected, table_path(lake, "staging", "rejected_customers"))
     return loaded
 
@@ -121,7 +138,7 @@ def load_staging_customers(spark: SparkSession, tables_dir: str, lake: str | Non
 def load_staging_dates(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Load staged dates as days, quarantining rows with unparseable dates."""
     loaded, rejected = stage_dates(read_table(spark, tables_dir, "stg_dates"))
-    lake = lake_dir(spark, tables_dir, lake)
+    lake = lake_dir(spark, lake)
     replace_table(rejected, table_path(lake, "staging", "rejected_dates"))
     return loaded
 
@@ -243,19 +260,19 @@ def star_frames(spark: SparkSession, tables_dir: str) -> Star:
 def build_customer_dimension(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Replace the customer dimension table and return it."""
     loaded, _ = stage_customers(read_table(spark, tables_dir, "stg_customers"))
-    path = table_path(lake_dir(spark, tables_dir, lake), "warehouse", "customer_dim")
+    path = table_path(lake_dir(spark, lake), "warehouse", "customer_dim")
     return replace_table(customer_dimension(loaded), path)
 
 
 def build_product_dimension(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Replace the product dimension table and return it."""
-    path = table_path(lake_dir(spark, tables_dir, lake), "warehouse", "product_dim")
+    path = table_path(lake_dir(spark, lake), "warehouse", "product_dim")
     return replace_table(product_dimension(read_table(spark, tables_dir, "stg_products")), path)
 
 
 def build_date_dimension(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Replace the date dimension table and return it."""
-    path = table_path(lake_dir(spark, tables_dir, lake), "warehouse", "date_dim")
+    path = table_path(lake_dir(spark, lake), "warehouse", "date_dim")
     return replace_table(date_dimension(read_table(spark, tables_dir, "stg_orders")), path)
 
 
@@ -263,7 +280,7 @@ def build_sales_fact(spark: SparkSession, tables_dir: str, lake: str | None = No
     """Replace the fact table (built on freshly built dimensions) and return it."""
     cdim = build_customer_dimension(spark, tables_dir, lake)
     pdim = build_product_dimension(spark, tables_dir, lake)
-    path = table_path(lake_dir(spark, tables_dir, lake), "warehouse", "sales_fact")
+    path = table_path(lake_dir(spark, lake), "warehouse", "sales_fact")
     return replace_table(sales_fact(read_table(spark, tables_dir, "stg_orders"), cdim, pdim), path)
 
 
@@ -486,14 +503,14 @@ def build_star_schema(spark: SparkSession, tables_dir: str, lake: str | None = N
     Every table is replaced, so a rerun on the same inputs gives the same
     counts.  Returns the row count of each written table.
     """
-    written = _write_star(spark, tables_dir, lake_dir(spark, tables_dir, lake))
+    written = _write_star(spark, tables_dir, lake_dir(spark, lake))
     names = ["customer_dim", "product_dim", "date_dim", "sales_fact", "rejected_rows"]
     return _counts(spark, "table_name", {n: written[n] for n in names})
 
 
 def warehouse_reports(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Build the star once, then write the six reports as tables; returns their sizes."""
-    lake = lake_dir(spark, tables_dir, lake)
+    lake = lake_dir(spark, lake)
     written = _write_star(spark, tables_dir, lake)
     star = Star(written["customer_dim"].persist(), written["product_dim"].persist(), written["sales_fact"])
     rollup = fact_rollup(star.fact).persist()

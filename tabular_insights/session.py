@@ -5,31 +5,28 @@ Nothing here creates a session for library callers; jobs receive the caller's
 
 * the checkpoint folder (``spark.checkpoint.dir``), used to cut lineage where
   a job needs a materialised, replayable intermediate;
-* the lake folder, where the jobs write their managed tables.  It is taken
-  from ``tabular_insights.lake.dir`` when set, else a folder under the
-  session's warehouse directory, which is shared storage on a cluster.
+* the lake folder, where the jobs write their managed tables.  A job that is
+  not given one writes to a new folder under the session's warehouse directory,
+  so jobs running side by side share no state and always see the current input.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
+import uuid
 
 from pyspark.sql import SparkSession
 
-LAKE_CONF = "tabular_insights.lake.dir"
-
-# Version of the lake's table layout; a layout change starts a new default lake
-# instead of appending to tables written in an older layout.
-LAYOUT_VERSION = "v2"
-
 
 def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.warehouse.dir")
+    """The session's warehouse folder, refused where executors could not share it."""
+    folder = spark.conf.get("spark.sql.warehouse.dir")
+    if folder.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{folder} lies on one machine: set spark.checkpoint.dir and spark.sql.warehouse.dir to shared storage, or name a lake folder")
+    return folder
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -50,17 +47,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def lake_dir(spark: SparkSession, tables_dir: str, lake: str | None = None) -> str:
-    """Folder holding the managed layers built from the tables in ``tables_dir``.
-
-    Each source folder gets its own lake, so layers built from different
-    inputs never mix.
-    """
-    if lake:
-        return lake
-    base = spark.conf.get(LAKE_CONF, None) or _join(warehouse_dir(spark), "tabular_insights")
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return _join(base, LAYOUT_VERSION, tag)
+def lake_dir(spark: SparkSession, lake: str | None = None) -> str:
+    """Folder for a job's managed layers: the caller's, kept from run to run, or a new one."""
+    return lake or _join(warehouse_dir(spark), "tabular_insights", uuid.uuid4().hex)
 
 
 def table_path(lake: str, *parts: str) -> str:

@@ -9,9 +9,13 @@ rewrites one as a whole, ``append_table`` adds rows.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Table property that marks the catalog entries made here.
+OWNER = "tabular_insights.layer"
+
 
 def table_location(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
@@ -25,11 +29,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Rewrite a managed table as a whole and return a lazy scan of it.
 
-    The result must not be computed from the same path: a job never
-    overwrites a folder it is still reading.
+    The new data is written beside the table and takes its place only once it
+    is complete, so a failed write leaves the table as it was.  The version
+    it replaces stays beside it as ``<path>.replaced-<id>`` for the caller to
+    keep or delete.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    df.write.parquet(f"{path}.new-{version}")
+    table = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(table):
+        _rename(spark, files, path, f"{path}.replaced-{version}")
+    _rename(spark, files, f"{path}.new-{version}", path)
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)
+
+
+def _rename(spark: SparkSession, files, old: str, new: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    if not files.rename(path(old), path(new)):
+        raise OSError(f"could not rename {old} to {new}")
 
 
 def append_table(df: DataFrame, path: str) -> None:
@@ -50,10 +69,14 @@ def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
 def register_table(spark: SparkSession, database: str, name: str, path: str) -> None:
     """Expose a written layer as ``database.name`` in the session catalog.
 
-    The namespace is created when absent.  The table is external: dropping an
-    earlier entry of the same name removes only catalog metadata, never data,
-    and the new entry points at ``path``.
+    The namespace is created when absent.  Only an external table that this
+    function registered is replaced, which touches catalog metadata and no
+    data; any other table of that name is left alone and raises an error.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}'")
+    if spark.catalog.tableExists(f"`{database}`.`{name}`"):
+        properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES `{database}`.`{name}`").collect()}
+        if OWNER not in properties or spark.catalog.getTable(f"`{database}`.`{name}`").tableType != "EXTERNAL":
+            raise ValueError(f"{database}.{name} exists and was not registered by this library")
+        spark.sql(f"DROP TABLE `{database}`.`{name}`")
+    spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}' TBLPROPERTIES ('{OWNER}' = 'true')")
