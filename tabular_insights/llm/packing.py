@@ -51,29 +51,29 @@ def token_ids(texts: pa.ChunkedArray | pa.Array, tokenizer, closing: np.ndarray,
     The tokenizer never joins characters across blanks and folds case, so each distinct word of
     the texts is encoded once.  Texts that spell out a special token, in any case, are encoded whole.
     """
-    known: dict[str, list] = {"hashes": [np.zeros(0, np.uint64)], "ids": []}
-    parts = []
+    parts, spans, distinct = [], [], [np.zeros(0, np.uint64)]
     for part in words(texts, lower=True):
         last, before = part.data[part.ends - 1], part.data[np.maximum(part.ends - 2, 0)]
         stop = ((last == 0x2E) | (last == 0x2C)) & (part.ends - part.starts > 1) & (before >= 97) & (before <= 122)
         starts, ends = np.concatenate([part.starts, part.ends[stop] - 1]), np.concatenate([part.ends - stop, part.ends[stop]])
         text = np.concatenate([part.text_of, part.text_of[stop]])
-        order = np.argsort(starts)
+        order = np.argsort(starts, kind="stable")
         starts, ends, text = starts[order], ends[order], text[order]
         hashes = hash_spans(part.data.astype(np.uint64) + np.uint64(1), starts, ends)
-        parts.append((part.rows, hashes, text, len(part.first) - 1))
-        every, first = np.unique(hashes, return_index=True)
-        new = ~np.isin(every, np.concatenate(known["hashes"]), assume_unique=True)
-        known["hashes"].append(every[new])
-        known["ids"] += [part.data[s:e].tobytes().decode() for s, e in zip(starts[first[new]], ends[first[new]], strict=True)]
-    hashes = np.concatenate(known["hashes"])
-    encoded = _encode_words(tokenizer, known["ids"], closing)
+        every, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        parts.append((part.rows, word, text, len(part.first) - 1))
+        distinct.append(every)
+        spans.append((part.data, starts[first], ends[first]))
+    _, first, place = np.unique(np.concatenate(distinct), return_index=True, return_inverse=True)
+    chunk_at = np.cumsum([0, *(len(x) for _, x, _ in spans)])
+    chunk = np.searchsorted(chunk_at, first, "right") - 1
+    spelled = [spans[c][0][spans[c][1][k] : spans[c][2][k]].tobytes().decode() for c, k in zip(chunk.tolist(), (first - chunk_at[chunk]).tolist(), strict=True)]
+    encoded = _encode_words(tokenizer, spelled, closing)
     sizes = np.array([len(x) for x in encoded], np.int64)
     flat, begins = np.concatenate([np.zeros(0, np.uint32), *encoded]), np.cumsum(sizes) - sizes
-    order = np.argsort(hashes)
     whole = {i: x for i, x in enumerate(texts.to_pylist()) if x and special.search(x)} if _holds(texts, b"<|") else {}
-    for rows, own, text, n in parts:
-        at = order[np.searchsorted(hashes, own, sorter=order)]
+    for (rows, word, text, n), begin in zip(parts, chunk_at, strict=False):
+        at = place[begin + word]
         count = sizes[at]
         ids = flat[np.repeat(begins[at] - np.cumsum(count) + count, count) + np.arange(count.sum())]
         ends = np.cumsum(np.bincount(text, count, n)).astype(np.int64)
