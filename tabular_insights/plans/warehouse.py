@@ -319,11 +319,20 @@ def warehouse_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reports
 # --------------------------------------------------------------------------
 
-def fact_rollup(fact: DataFrame) -> DataFrame:
-    """One scan of the fact feeding every report.
+# The rollup's groupings by grouping_id: bits are customer_key, product_key,
+# year, quarter (1 = not grouped).
+_BY_CUSTOMER = 0b0111
+_BY_PRODUCT = 0b1011
+_BY_QUARTER = 0b1100
+_GROUPINGS = {_BY_CUSTOMER: ["customer_key"], _BY_PRODUCT: ["product_key"], _BY_QUARTER: ["year", "quarter"]}
+
+
+def fact_rollup(fact: DataFrame, *groupings: int) -> DataFrame:
+    """One scan of the fact feeding every report, or those of the named groupings.
 
     Grouping sets give, in one aggregation, sales and profit totals per
     customer key, per product key and per (year, quarter) of the order date.
+    Each grouping passes every fact row on once, so a single report names its own.
     The result has one row per key, so it is small next to the fact and the
     joins to the dimensions that follow see one row per surrogate key.
     """
@@ -332,7 +341,7 @@ def fact_rollup(fact: DataFrame) -> DataFrame:
         F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"),
     )
     return keyed.groupingSets(
-        [["customer_key"], ["product_key"], ["year", "quarter"]],
+        [_GROUPINGS[g] for g in groupings or _GROUPINGS],
         "customer_key", "product_key", "year", "quarter",
     ).agg(
         F.grouping_id().alias("grouping"),
@@ -342,13 +351,6 @@ def fact_rollup(fact: DataFrame) -> DataFrame:
     )
 
 
-# grouping_id values of the three grouping sets: bits are customer_key,
-# product_key, year, quarter (1 = not grouped).
-_BY_CUSTOMER = 0b0111
-_BY_PRODUCT = 0b1011
-_BY_QUARTER = 0b1100
-
-
 def _per(rollup: DataFrame, grouping: int) -> DataFrame:
     return rollup.where(F.col("grouping") == grouping)
 
@@ -419,37 +421,37 @@ def all_reports(rollup: DataFrame, star: "Star") -> dict[str, DataFrame]:
 def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total revenue per product category, highest first."""
     star = star_frames(spark, tables_dir)
-    return report_revenue_by_category(fact_rollup(star.fact), star.product_dim)
+    return report_revenue_by_category(fact_rollup(star.fact, _BY_PRODUCT), star.product_dim)
 
 
 def top_spenders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight customer names with the highest total sales."""
     star = star_frames(spark, tables_dir)
-    return report_top_spenders(fact_rollup(star.fact), star.customer_dim)
+    return report_top_spenders(fact_rollup(star.fact, _BY_CUSTOMER), star.customer_dim)
 
 
 def quarterly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per year and quarter of the order date, from the fact alone."""
     fact = fact_rows(read_table(spark, tables_dir, "stg_orders"), *_dims(spark, tables_dir))
-    return report_quarterly_revenue(fact_rollup(fact))
+    return report_quarterly_revenue(fact_rollup(fact, _BY_QUARTER))
 
 
 def segment_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total sales and mean profit per customer segment."""
     star = star_frames(spark, tables_dir)
-    return report_segment_performance(fact_rollup(star.fact), star.customer_dim)
+    return report_segment_performance(fact_rollup(star.fact, _BY_CUSTOMER), star.customer_dim)
 
 
 def profitable_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifteen product names with the highest total profit."""
     star = star_frames(spark, tables_dir)
-    return report_profitable_products(fact_rollup(star.fact), star.product_dim)
+    return report_profitable_products(fact_rollup(star.fact, _BY_PRODUCT), star.product_dim)
 
 
 def sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total sales per customer region, highest first."""
     star = star_frames(spark, tables_dir)
-    return report_sales_by_region(fact_rollup(star.fact), star.customer_dim)
+    return report_sales_by_region(fact_rollup(star.fact, _BY_CUSTOMER), star.customer_dim)
 
 
 # --------------------------------------------------------------------------

@@ -46,16 +46,20 @@ def load_staging_csv(
     """Typed load of a headed CSV: (loaded rows, rejected lines with a reason).
 
     Spark's permissive parser keeps a malformed line's text in a corrupt-record
-    column.  Rejected rows keep the fields that did parse next to the raw line.
+    column.  Rejected rows keep the fields that did parse next to the raw line;
+    a line whose fields are all empty is rejected too.  Every field is parsed
+    whichever columns are asked for, so a line's fate never depends on them.
     """
     with_corrupt = StructType([*schema.fields, StructField(reject_column, StringType(), True)])
     parsed = (
-        spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+        spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE").option("columnPruning", False)
         .option("columnNameOfCorruptRecord", reject_column).schema(with_corrupt).csv(path)
     )
-    loaded = parsed.where(F.col(reject_column).isNull()).drop(reject_column)
-    rejected = parsed.where(F.col(reject_column).isNotNull()).select(
-        F.lit("does not match the staging schema").alias("reason"),
+    empty = F.coalesce(*[F.col(f"`{f.name}`").cast("string") for f in schema.fields]).isNull()
+    reason = F.when(F.col(reject_column).isNotNull(), "does not match the staging schema").when(empty, "holds no value")
+    loaded = parsed.where(reason.isNull()).drop(reject_column)
+    rejected = parsed.where(reason.isNotNull()).select(
+        reason.alias("reason"),
         F.col(reject_column).alias("line"),
         *[F.col(f"`{f.name}`") for f in schema.fields],
     )

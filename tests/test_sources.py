@@ -1,4 +1,5 @@
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabular_insights.sources.csv import load_staging_csv, read_csv
 
@@ -24,6 +25,18 @@ def test_staging_csv_rejects_bad_lines(spark, tmp_path):
     bad = rejected.collect()
     assert len(bad) == 1 and bad[0].line == "B-2,Bob,4O"
     assert loaded.where(F.col("age").isNull()).count() == 0
+    assert loaded.count() == 2 and rejected.count() == 1
+    assert sorted(r.id for r in loaded.select("id").collect()) == ["A-1", "C-3"]
+
+
+def test_staging_csv_of_text_columns_counts_its_rows(spark, tmp_path):
+    # Made-up staging file: one line has a field too many, one has no value.
+    path = tmp_path / "products.csv"
+    path.write_text("id,name\nA,Desk\nB,Chair,x\n,\nC,\n", encoding="utf-8")
+    loaded, rejected = load_staging_csv(spark, str(path), StructType.fromDDL("id string, name string"))
+    assert loaded.count() == 2 and rejected.count() == 2
+    assert sorted(r.id for r in loaded.select("id").collect()) == ["A", "C"]
+    assert sorted(r.reason for r in rejected.select("reason").collect()) == ["does not match the staging schema", "holds no value"]
 
 
 def test_column_fixes(spark):
