@@ -42,7 +42,7 @@ from tabular_insights.operators.quality import (
 )
 from tabular_insights.operators.sequence import assign_sequence
 from tabular_insights.session import lake_dir, table_path
-from tabular_insights.sources.tables import read_layer, read_table, replace_table
+from tabular_insights.sources.tables import read_table, replace_table
 
 FEED = "sales_feed"
 
@@ -94,7 +94,12 @@ def to_bronze(rows: DataFrame, first_id: int = 1) -> DataFrame:
     Keeps the landing file name and line as ``_landing_file`` and ``_line_no`` for lineage.
     """
     keyed = assign_sequence(rows, [F.col(c).asc_nulls_first() for c in LANDING_ORDER], "order_id", first_id)
-    return keyed.select(
+    return bronze_columns(keyed)
+
+
+def bronze_columns(numbered: DataFrame) -> DataFrame:
+    """Numbered landing rows in the layout of bronze."""
+    return numbered.select(
         "order_id",
         F.col("id").alias("cust_id"),
         "first_name", "last_name", "gender", "email", "product_id", "product_name",
@@ -232,17 +237,11 @@ GOLD_TABLES = {
 # Jobs over a tables folder
 # --------------------------------------------------------------------------
 
-def _bronze_path(lake: str) -> str:
-    return table_path(lake, "bronze", "sales")
-
-
 def ingest_sales_bronze(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Append new landing files to the bronze table and return all of bronze."""
     from tabular_insights.streaming.sales import ingest_bronze
 
-    lake = lake_dir(spark, lake)
-    ingest_bronze(spark, tables_dir, lake)
-    return spark.read.parquet(_bronze_path(lake)).select(*BRONZE_COLUMNS)
+    return ingest_bronze(spark, tables_dir, lake_dir(spark, lake)).select(*BRONZE_COLUMNS)
 
 
 def bronze_audit_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,6 +250,9 @@ def bronze_audit_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, tables_dir: str, lake: str | None) -> DataFrame:
+    """Silver rows of a lake's bronze table, or straight from the feed where no lake is kept."""
+    if lake is None:
+        return to_silver(bronze_frame(read_table(spark, tables_dir, FEED)))
     return to_silver(ingest_sales_bronze(spark, tables_dir, lake))
 
 
@@ -306,8 +308,7 @@ def refresh_medallion(spark: SparkSession, tables_dir: str, lake: str | None = N
     from tabular_insights.streaming.sales import ingest_bronze
 
     lake = lake_dir(spark, lake)
-    ingest_bronze(spark, tables_dir, lake)
-    bronze = spark.read.parquet(_bronze_path(lake)).select(*BRONZE_COLUMNS)
+    bronze = ingest_bronze(spark, tables_dir, lake).select(*BRONZE_COLUMNS)
     silver = replace_table(to_silver(bronze), table_path(lake, "silver", "sales"))
     layers = {"bronze": bronze, "silver": silver}
     for name, build in GOLD_TABLES.items():
@@ -399,10 +400,6 @@ def stream_monthly_revenue(spark: SparkSession, tables_dir: str, lake: str | Non
     return monthly_revenue_stream(spark, tables_dir, lake_dir(spark, lake))
 
 
-def read_bronze(spark: SparkSession, lake: str) -> DataFrame | None:
-    return read_layer(spark, _bronze_path(lake))
-
-
 # --------------------------------------------------------------------------
 # Further feed audits
 # --------------------------------------------------------------------------

@@ -172,3 +172,25 @@ def test_silver_step_order_case(spark):
         ("Ana x", 65.0), ("Bo x", 45.0)]
     assert [(r.purchase_month, r.total_price) for r in m.gold_monthly_sales_of(frame).collect()] == [
         ("2024-01", 65.0), ("2024-02", 45.0)]
+
+
+def test_feeds_without_rows_or_dates(spark, sf001, tmp_path):
+    feed = spark.read.parquet(f"{sf001}/sales_feed.parquet")
+    cases = {"empty": feed.limit(0), "undated": feed.limit(9).withColumn("purchase_date", F.lit(None).cast("string"))}
+    for name, rows in cases.items():
+        rows.write.parquet(f"{tmp_path}/{name}/sales_feed.parquet")
+        assert m.ingest_sales_bronze(spark, f"{tmp_path}/{name}").count() == m.new_landing_rows(rows).count()
+        months = m.stream_monthly_revenue(spark, f"{tmp_path}/{name}").collect()
+        assert all(r.purchase_month is None for r in months)
+
+
+def test_csv_landing_files_give_the_same_bronze(spark, sf001, tmp_path):
+    from tabular_insights.streaming.sales import ingest_bronze
+
+    feed = spark.read.parquet(f"{sf001}/sales_feed.parquet").where("line_no < 40")
+    feed.write.option("header", True).option("escape", '"').csv(f"{tmp_path}/sales_feed.csv")
+    landed = ingest_bronze(spark, str(tmp_path), f"{tmp_path}/lake", file_format="csv", schema=feed.schema)
+    expected = m.bronze_frame(feed)
+    assert landed.count() == expected.count() > 0
+    columns = ["order_id", "cust_id", "purchase_date", "total_price"]
+    assert landed.select(columns).exceptAll(expected.select(columns)).count() == 0
