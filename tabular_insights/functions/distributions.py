@@ -132,23 +132,22 @@ def studentized_range_cdf(q: float, k: int, df: float) -> float:
     """P(Q <= q) for the studentised range of k means with ``df`` error degrees of freedom."""
     if q <= 0:
         return 0.0
-    if df is None or math.isinf(df) or df > 1e5:
+    if df is None or math.isinf(df):
         return float(_range_cdf(np.array([q]), k)[0])
     # s = sqrt(chi2_df / df): integrate P(range <= q s) against its density,
-    # split into panels so the peak near s = 1 is resolved for large df.
+    # split into panels around its peak near s = 1.  In u = s - 1 the logarithm
+    # of the density keeps its digits for any df; the weights then sum to 1.
     spread = 1.0 / math.sqrt(2.0 * df)
-    lo = max(0.0, 1.0 - 12.0 * spread)
-    hi = 1.0 + 12.0 * spread + (6.0 if df < 10 else 0.0)
+    lo = max(-1.0, -12.0 * spread)
+    hi = 12.0 * spread + (6.0 if df < 10 else 0.0)
     edges = np.linspace(lo, hi, 9)
-    total = 0.0
-    log_norm = (df / 2.0) * math.log(df) - math.lgamma(df / 2.0) - (df / 2.0 - 1.0) * math.log(2.0)
+    total = weight = 0.0
     for a, b in zip(edges[:-1], edges[1:]):
-        s = 0.5 * (b - a) * _NODES + 0.5 * (b + a)
-        ws = 0.5 * (b - a) * _WEIGHTS
-        s = np.maximum(s, 1e-300)
-        dens = np.exp(log_norm + (df - 1.0) * np.log(s) - 0.5 * df * s * s)
-        total += float((dens * ws * _range_cdf(q * s, k)).sum())
-    return min(max(total, 0.0), 1.0)
+        u = np.maximum(0.5 * (b - a) * _NODES + 0.5 * (b + a), -1.0 + 1e-16)
+        share = 0.5 * (b - a) * _WEIGHTS * np.exp((df - 1.0) * np.log1p(u) - df * (u + 0.5 * u * u))
+        total += float((share * _range_cdf(q * (1.0 + u), k)).sum())
+        weight += float(share.sum())
+    return min(max(total / weight, 0.0), 1.0)
 
 
 def studentized_range_quantile(p: float, k: int, df: float) -> float:

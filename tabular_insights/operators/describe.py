@@ -1,12 +1,13 @@
 """Distribution summaries computed over whole tables.
 
 Quantiles are exact (linear interpolation between order statistics, the
-``1 + p(n - 1)`` rule) through Spark's ``percentile`` aggregate, which keeps a
-count per distinct value and merges partial results.  Per-group statistics
-are small tables joined back to the rows on the group key.  The kernel
-density never pairs rows with grid points: rows are first reduced to
-linearly binned weights on a fine grid (1/100 of the bandwidth), and only the
-bins are spread over the nearby evaluation points.
+``1 + p(n - 1)`` rule).  Rows are counted per distinct value, and running counts
+over the distributed sort of those values find the order statistics, so no task
+holds all values of a group.  Per-group statistics are small tables joined back
+to the distinct values on the group key.  The kernel density never pairs rows
+with grid points: values are first reduced to linearly binned weights on a fine
+grid (1/100 of the bandwidth), and only the bins are spread over the nearby
+evaluation points.
 """
 
 from __future__ import annotations
@@ -14,15 +15,37 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabular_insights.operators.sequence import assign_sequence
+from tabular_insights.operators.sequence import assign_sequence, running_totals
+
+
+def ranked_values(df: DataFrame, c: str, by: Sequence[str]) -> DataFrame:
+    """Distinct non-null values of ``c`` per group with their rank in it.
+
+    ``value`` (double), ``rows`` that hold it, ``upto``: rows of the group with this value
+    or less, ``total``: rows of the group.
+    """
+    counts = df.where(F.col(c).isNotNull()).groupBy(*by, F.col(c).cast("double").alias("value")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    run = running_totals(counts, [F.col("value").asc()], ["rows"], groups=by).withColumnRenamed("rows_running", "upto")
+    totals = run.groupBy(*[F.col(g).alias(f"__{g}") for g in by]).agg(F.max("upto").alias("total"))
+    same_group = [run[g].eqNullSafe(totals[f"__{g}"]) for g in by]
+    return run.join(totals, same_group, "inner").select(*by, "value", "rows", "upto", "total")
+
+
+def ranked_quantile(p: float) -> Column:
+    """Quantile ``p`` of a group of ``ranked_values``, as an aggregate."""
+    place = F.lit(p) * (F.col("total") - 1)
+    below = F.min(F.when(F.col("upto") > F.floor(place), F.col("value")))
+    above = F.min(F.when(F.col("upto") > F.ceil(place), F.col("value")))
+    return below + F.max(place - F.floor(place)) * (above - below)
 
 
 def exact_quantiles(df: DataFrame, c: str, by: Sequence[str], probs: Mapping[str, float]) -> DataFrame:
-    """Exact linearly interpolated quantiles of ``c`` per group (nulls skipped)."""
-    return df.groupBy(*by).agg(*[F.percentile(F.col(c), p).alias(name) for name, p in probs.items()])
+    """Exact linearly interpolated quantiles of ``c`` per group (nulls skipped, groups without values left out)."""
+    return ranked_values(df, c, by).groupBy(*by).agg(*[ranked_quantile(p).alias(name) for name, p in probs.items()])
 
 
 def summarize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,43 +53,35 @@ def summarize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(c).cast("double")
-        aggs += [
-            F.min(v).alias(f"min{i}"), F.percentile(v, 0.25).alias(f"q1{i}"),
-            F.percentile(v, 0.5).alias(f"med{i}"), F.avg(v).alias(f"mean{i}"),
-            F.percentile(v, 0.75).alias(f"q3{i}"), F.max(v).alias(f"max{i}"),
-            F.count_if(v.isNull()).cast("long").alias(f"miss{i}"),
-        ]
-    row = df.agg(*aggs)
-    return row.select(F.inline(F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"), F.col(f"min{i}").alias("min"), F.col(f"q1{i}").alias("q1"),
-            F.col(f"med{i}").alias("median"), F.col(f"mean{i}").alias("mean"), F.col(f"q3{i}").alias("q3"),
-            F.col(f"max{i}").alias("max"), F.col(f"miss{i}").alias("missing"),
-        )
+        aggs += [F.min(v).alias(f"min{i}"), F.avg(v).alias(f"mean{i}"), F.max(v).alias(f"max{i}"),
+                 F.count_if(v.isNull()).cast("long").alias(f"miss{i}")]
+    plain = df.agg(*aggs).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"min{i}").alias("min"), F.col(f"mean{i}").alias("mean"),
+                 F.col(f"max{i}").alias("max"), F.col(f"miss{i}").alias("missing"))
         for i, c in enumerate(columns)
     ])))
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])))
+    quartiles = exact_quantiles(stacked, "v", ["column_name"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    return plain.join(quartiles, "column_name", "left").select(
+        "column_name", "min", "q1", "median", "mean", "q3", "max", "missing")
 
 
 def box_stats(df: DataFrame, c: str, by: str) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR of the box) and outliers per group."""
-    values = df.where(F.col(c).isNotNull()).select(by, F.col(c).alias("__v"))
-    q = values.groupBy(by).agg(
-        F.count(F.lit(1)).cast("long").alias("n"),
-        F.percentile("__v", 0.25).alias("q1"),
-        F.percentile("__v", 0.5).alias("median"),
-        F.percentile("__v", 0.75).alias("q3"),
-    ).withColumn("__lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
-        "__hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    fences = q.select(F.col(by).alias("__g"), "__lo", "__hi")
-    tagged = values.join(fences, values[by].eqNullSafe(fences["__g"]), "inner")
-    whiskers = tagged.groupBy(by).agg(
-        F.min(F.when(F.col("__v") >= F.col("__lo"), F.col("__v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("__v") <= F.col("__hi"), F.col("__v"))).alias("upper_whisker"),
-        F.count_if((F.col("__v") < F.col("__lo")) | (F.col("__v") > F.col("__hi"))).cast("long").alias("outliers"),
+    values = ranked_values(df, c, [by])
+    boxes = values.groupBy(by).agg(
+        F.max("total").cast("long").alias("n"),
+        ranked_quantile(0.25).alias("q1"), ranked_quantile(0.5).alias("median"), ranked_quantile(0.75).alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    boxes = boxes.withColumnRenamed(by, "__group").withColumns({"__lo": F.col("q1") - reach, "__hi": F.col("q3") + reach})
+    v = F.col("value")
+    return values.join(boxes, values[by].eqNullSafe(boxes["__group"]), "inner").groupBy(
+        by, "n", "q1", "median", "q3").agg(
+        F.min(F.when(v >= F.col("__lo"), v)).alias("lower_whisker"),
+        F.max(F.when(v <= F.col("__hi"), v)).alias("upper_whisker"),
+        F.sum(F.when((v < F.col("__lo")) | (v > F.col("__hi")), F.col("rows")).otherwise(0)).alias("outliers"),
     )
-    out = q.join(whiskers, q[by].eqNullSafe(whiskers[by]), "inner").select(
-        q[by], "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
-    return out
 
 
 def histogram(df: DataFrame, c: str, bins: int = 30) -> DataFrame:
@@ -107,16 +122,16 @@ def kernel_density(
     """Gaussian kernel density per group on ``points`` evenly spaced points.
 
     Bandwidth 0.9 min(sd, iqr / 1.34) n^(-1/5) (0.9 sd n^(-1/5) when that is 0);
-    the grid spans min - cut h .. max + cut h.  Rows are linearly binned onto a
+    the grid spans min - cut h .. max + cut h.  Values are linearly binned onto a
     grid of step h / ``fine``; each bin contributes to the points within
     ``reach`` bandwidths (the kernel beyond is below 1e-14 of its peak).
     """
-    values = df.where(F.col(c).isNotNull()).select(F.col(by).alias("g"), F.col(c).cast("double").alias("v"))
+    rows = df.where(F.col(by).isNotNull() & F.col(c).isNotNull()).select(F.col(by).alias("g"), F.col(c).cast("double").alias("v"))
+    values = ranked_values(rows, "v", ["g"])
     stats = values.groupBy("g").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-        F.stddev_samp("v").alias("sd"),
-        (F.percentile("v", 0.75) - F.percentile("v", 0.25)).alias("iqr"),
-    ).where(F.col("n") >= 2)
+        F.max("total").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"),
+        (ranked_quantile(0.75) - ranked_quantile(0.25)).alias("iqr"),
+    ).where(F.col("n") >= 2).join(rows.groupBy("g").agg(F.stddev_samp("v").alias("sd")), "g")
     scale = F.lit(0.9) * F.pow(F.col("n").cast("double"), -0.2)
     h = scale * F.least(F.col("sd"), F.col("iqr") / 1.34)
     stats = stats.withColumn("h", F.when(h > 0, h).otherwise(scale * F.col("sd"))).where(F.col("h") > 0)
@@ -125,14 +140,14 @@ def kernel_density(
     ).withColumn("delta", F.col("h") / fine)
     params = stats.select("g", "lo", "h", "x0", "step", "delta")
 
-    t = (F.col("v") - F.col("lo")) / F.col("delta")
+    t = (F.col("value") - F.col("lo")) / F.col("delta")
     j = F.floor(t)
     frac = t - j
     binned = (
         values.join(params, "g")
         .select("g", F.inline(F.array(
-            F.struct(j.cast("long").alias("j"), (F.lit(1.0) - frac).alias("w")),
-            F.struct((j + 1).cast("long").alias("j"), frac.alias("w")),
+            F.struct(j.cast("long").alias("j"), (F.col("rows") * (F.lit(1.0) - frac)).alias("w")),
+            F.struct((j + 1).cast("long").alias("j"), (F.col("rows") * frac).alias("w")),
         )))
         .groupBy("g", "j").agg(F.sum("w").alias("w"))
         .where(F.col("w") > 0)

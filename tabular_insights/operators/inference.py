@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from tabular_insights.functions.distributions import (
     t_quantile,
     t_two_sided_p,
 )
+from tabular_insights.operators.describe import exact_quantiles
 
 
 def _finite(x):
@@ -166,26 +168,47 @@ def tukey_hsd(df: DataFrame, y: str, group: str, level: float = 0.95, names=("gr
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r of every pair (later column first) over pairwise-complete rows, one scan.
+    """Pearson r of every pair (later column first) over rows where both have a number.
 
-    Each row is stacked once per pair as (pair, x, y) and the co-moments are
-    aggregated per pair; partial aggregation combines the stacked rows within
-    each task, so only one small row per pair and task is shuffled.
+    r is null where a pair has fewer than two rows or a column is constant over them.
+    Each Arrow batch is reduced to one row of sums per pair by matrix products of the
+    values (centred at the columns' means, 0 where missing) and their presence.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[:i]]
-    stacked = df.select(F.inline(F.array(*[
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                 F.col(a).cast("double").alias("y"), F.col(b).cast("double").alias("x"))
-        for a, b in pairs
-    ])))
-    moments = stacked.groupBy("column_a", "column_b").agg(
-        F.regr_count("y", "x").cast("long").alias("n"),
-        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
-    )
-    denom = F.sqrt(F.col("sxx") * F.col("syy"))
+    columns = list(columns)
+    k = len(columns)
+    numbers = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
+    centres = np.array([m or 0.0 for m in numbers.agg(*[F.avg(c) for c in numbers.columns]).first()])
+    later, earlier = np.tril_indices(k, -1)
+
+    def pair_sums(batches):
+        for batch in batches:
+            x = batch.to_numpy(dtype=float) - centres
+            present = ~np.isnan(x)
+            x, there = np.where(present, x, 0.0), present.astype(float)
+            n, s, ss, xy = there.T @ there, x.T @ there, (x * x).T @ there, x.T @ x
+            # Entry (i, j): extremes of column i over the rows that column j has.
+            low = np.stack([np.where(present & present[:, [j]], x, np.inf).min(axis=0, initial=np.inf) for j in range(k)], 1)
+            high = np.stack([np.where(present & present[:, [j]], x, -np.inf).max(axis=0, initial=-np.inf) for j in range(k)], 1)
+            i, j = later, earlier
+            yield pd.DataFrame({
+                "a": i, "b": j, "n": n[i, j].astype("int64"), "sy": s[i, j], "sx": s[j, i], "syy": ss[i, j], "sxx": ss[j, i],
+                "sxy": xy[i, j], "low_y": low[i, j], "high_y": high[i, j], "low_x": low[j, i], "high_x": high[j, i]})
+
+    sums = ["n", "sy", "sx", "syy", "sxx", "sxy"]
+    partial = numbers.mapInPandas(pair_sums, (
+        "a int, b int, n bigint, sy double, sx double, syy double, sxx double, sxy double, "
+        "low_y double, high_y double, low_x double, high_x double"))
+    total = partial.groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in sums],
+        *[F.min(c).alias(c) for c in ("low_y", "low_x")], *[F.max(c).alias(c) for c in ("high_y", "high_x")])
+    n = F.col("n")
+    spread = F.sqrt((F.col("sxx") - F.col("sx") * F.col("sx") / n) * (F.col("syy") - F.col("sy") * F.col("sy") / n))
+    ratio = (F.col("sxy") - F.col("sx") * F.col("sy") / n) / spread
+    varied = (n >= 2) & (F.col("low_x") < F.col("high_x")) & (F.col("low_y") < F.col("high_y"))
     # Rounding can lift the ratio a little over 1; the clamp stays inside, as it would turn null into a number.
-    r = F.when((F.col("n") >= 2) & (denom > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / denom)))
-    return moments.select("column_a", "column_b", "n", r.alias("r"))
+    r = F.when(varied, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), ratio)))
+    names = F.lit(columns)
+    return total.select(F.get(names, "a").alias("column_a"), F.get(names, "b").alias("column_b"), "n", r.alias("r"))
 
 
 def top_code(df: DataFrame, c: str, share: float = 0.02, name: str | None = None) -> DataFrame:
@@ -195,9 +218,10 @@ def top_code(df: DataFrame, c: str, share: float = 0.02, name: str | None = None
     read back and applied as literals.
     """
     name = name or c
-    cutoff = df.agg(F.percentile(F.col(c), 1.0 - share)).first()[0]
-    if cutoff is None:
+    found = exact_quantiles(df.select(c, F.lit(0).alias("__all")), c, ["__all"], {"cutoff": 1.0 - share}).first()
+    if found is None:
         return df.withColumn(name, F.col(c))
+    cutoff = found["cutoff"]
     top_mean = df.agg(F.avg(F.when(F.col(c) > cutoff, F.col(c)))).first()[0]
     if top_mean is None:
         return df.withColumn(name, F.col(c))
