@@ -41,7 +41,7 @@ from tabular_insights.operators.quality import (
     spelling_map,
 )
 from tabular_insights.operators.sequence import assign_sequence
-from tabular_insights.session import lake_dir, table_path
+from tabular_insights.session import ensure_checkpoint_dir, lake_dir, table_path
 from tabular_insights.sources.tables import read_table, replace_table
 
 FEED = "sales_feed"
@@ -164,6 +164,9 @@ def to_silver(bronze: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:
         "delivery_period", F.col("delivery_period").try_cast("int"))
     df = df.withColumn(
         "total_price", F.coalesce(F.col("total_price"), F.col("product_price") * F.col("quantity_sold")))
+    # The fills read these rows several times: store them once.
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     df = fill_within_group(df, ["first_name", "last_name", "gender", "email"], "cust_id", "order_id", chunk_rows)
     df = fill_within_group(df, ["product_name", "product_category"], "product_id", "order_id", chunk_rows)
     df = df.dropna(subset=[c for c in BRONZE_COLUMNS if c != "order_id"])
