@@ -12,17 +12,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabular_insights.llm import blocks as b
 from tabular_insights.llm.words import words
+from tabular_insights.session import ensure_checkpoint_dir
 
 TOPICS = 8
-TOPIC_TEXTS = 4_000
 _BINS = 512
+_UNIT = 65_535
 MARGINS = ("source", "lang", "topic")
 
 
 def _word_profiles(texts) -> tuple[np.ndarray, np.ndarray]:
-    """Unit-length profile of hashed words of each text, and its number of words."""
-    profiles, sizes = [np.zeros((0, _BINS), np.float32)], [np.zeros(0, np.int64)]
+    """Profile of hashed words of each text, of length ``_UNIT``, and its number of words.
+
+    Whole numbers make sums and products exact, so clusters don't depend on how rows are dealt.
+    """
+    profiles, sizes = [np.zeros((0, _BINS), np.uint16)], [np.zeros(0, np.int64)]
     for part in words(texts, lower=True):
         n = len(part.first) - 1
         bins = (part.hashes >> np.uint64(55)).astype(np.int64)
@@ -30,45 +35,98 @@ def _word_profiles(texts) -> tuple[np.ndarray, np.ndarray]:
             own = slice(part.first[at], part.first[min(at + 4096, n)])
             rows = min(4096, n - at)
             counts = np.sqrt(np.bincount((part.text_of[own] - at) * _BINS + bins[own], minlength=rows * _BINS).reshape(rows, _BINS))
-            profiles.append((counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)).astype(np.float32))
+            profiles.append(_scaled(counts).astype(np.uint16))
         sizes.append(part.counts)
     return np.concatenate(profiles), np.concatenate(sizes)
 
 
-def _centres(profiles: np.ndarray, topics: int, rounds: int = 15) -> np.ndarray:
-    """Cluster centres of unit vectors; each first centre lies far from those before it."""
-    centres = profiles[:1]
-    while 0 < len(centres) < min(topics, len(profiles)):
-        centres = np.concatenate([centres, profiles[[(profiles @ centres.T).max(1).argmin()]]])
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    return np.rint(vectors * (_UNIT / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)))
+
+
+def _describe(batches):
+    for batch in batches:
+        profiles, sizes = _word_profiles(batch.column("text"))
+        profiles = profiles[sizes > 0]
+        yield pa.RecordBatch.from_arrays([pa.array([len(profiles)], pa.int64()), pa.array([pa.compress(profiles.tobytes(), "zstd", asbytes=True)], pa.binary())], ["n", "profiles"])
+
+
+def _stored(batches):
+    """Profiles that ``_describe`` packed, some thousand at a time."""
+    for batch in batches:
+        for n, data in zip(batch.column("n").to_pylist(), batch.column("profiles"), strict=True):
+            if n:
+                profiles = np.frombuffer(pa.decompress(data.as_buffer(), n * _BINS * 2, "zstd"), np.uint16).reshape(n, _BINS)
+                yield from (profiles[at : at + 4096] for at in range(0, n, 4096))
+
+
+def _farthest(centres: np.ndarray):
+    """The profile of each task that is least like its nearest centre."""
+
+    def find(batches):
+        best = None
+        for profiles in _stored(batches):
+            near = (profiles.astype(float) @ centres.T).max(1, initial=0)
+            least = near.min()
+            if best is None or least <= best[0]:
+                found = (float(least), min(x.tobytes() for x in np.unique(profiles[near == least], axis=0)))
+                best = min(best or found, found)
+        if best:
+            yield pa.RecordBatch.from_arrays([pa.array([best[0]]), pa.array([best[1]], pa.binary())], ["near", "profile"])
+
+    return find
+
+
+def _sum_profiles(centres: np.ndarray):
+    """Per task, the sum of the profiles nearest to each centre."""
+
+    def add(batches):
+        sums = np.zeros(centres.shape, np.int64)
+        for profiles in _stored(batches):
+            profiles = profiles.astype(float)
+            nearest = (profiles @ centres.T).argmax(1)
+            sums += ((nearest == np.arange(len(centres))[:, None]).astype(float) @ profiles).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(sums)), pa.int32()), pa.array([b.packed(x) for x in sums], pa.binary())], ["centre", "sums"])
+
+    return add
+
+
+def _add(rows: pa.Table) -> pa.Table:
+    return pa.table({"centre": rows["centre"][:1], "sums": pa.array([b.packed(sum(b.unpacked(rows["sums"], np.int64)))], pa.binary())})
+
+
+def _centres(profiles: DataFrame, topics: int, rounds: int = 15) -> np.ndarray:
+    """Cluster centres of all profiles; each first centre lies far from those before it."""
+    centres = np.zeros((0, _BINS))
+    while len(centres) < topics:
+        found = profiles.mapInArrow(_farthest(centres), "near double, profile binary").orderBy("near", "profile").first()
+        new = found and np.frombuffer(found.profile, np.uint16).astype(float)
+        if new is None or (centres == new).all(1).any():
+            break
+        centres = np.concatenate([centres, [new]])
     for _ in range(rounds if len(centres) else 0):
-        nearest = (profiles @ centres.T).argmax(1)
-        sums = np.stack([profiles[nearest == k].sum(0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+        rows = profiles.mapInArrow(_sum_profiles(centres), "centre int, sums binary").groupBy("centre").applyInArrow(_add, "centre int, sums binary").orderBy("centre").collect()
+        sums = np.stack([np.frombuffer(r.sums, np.int64) for r in rows]).astype(float)
+        before, centres = centres, np.where(sums.any(1, keepdims=True), _scaled(sums), centres)
+        if (centres == before).all():
+            break
     return centres
 
 
-def with_topics(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", topics: int = TOPICS, sample_texts: int = TOPIC_TEXTS) -> DataFrame:
+def with_topics(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", topics: int = TOPICS) -> DataFrame:
     """``id``, ``topic`` (a cluster of word use) and ``n_tokens`` (words) of every text.
 
-    About ``sample_texts`` texts, chosen by a hash of the id, set the clusters.  A text without
-    words has a null topic.
+    All texts set the clusters; their profiles are stored once, with the checkpoints.  A text
+    without words has a null topic.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    modulus = 1_000_003
-    sample = texts.where(F.pmod(F.xxhash64("id", F.lit("topics")), F.lit(modulus)) < min(1, sample_texts / max(texts.count(), 1)) * modulus)
-
-    def describe(batches):
-        for batch in batches:
-            profiles, sizes = _word_profiles(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in profiles[sizes > 0]], pa.binary())], ["profile"])
-
-    found = [r.profile for r in sample.select("id", "text").mapInArrow(describe, "profile binary").collect()]
-    centres = _centres(np.frombuffer(b"".join(sorted(found)), np.float32).reshape(-1, _BINS), topics)
+    centres = _centres(texts.select("text").mapInArrow(_describe, "n long, profiles binary").checkpoint(), topics)
 
     def assign(batches):
         for batch in batches:
             profiles, sizes = _word_profiles(batch.column("text"))
-            nearest = (profiles @ centres.T).argmax(1) if len(centres) else np.zeros(len(sizes), np.int64)
+            nearest = (profiles.astype(float) @ centres.T).argmax(1) if len(centres) else np.zeros(len(sizes), np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(nearest.astype(np.int32), mask=sizes == 0), pa.array(sizes)], ["id", "topic", "n_tokens"])
 
     return texts.mapInArrow(assign, "id long, topic int, n_tokens long")

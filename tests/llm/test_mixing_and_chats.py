@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tabular_insights.llm import chats
-from tabular_insights.llm.mixing import document_mixture, mix, rake
+from tabular_insights.llm.mixing import document_mixture, mix, rake, with_topics
 
 
 def test_raked_marginals_meet_their_targets():
@@ -24,6 +24,17 @@ def test_sample_follows_the_chances(spark, data_root):
     assert abs(expected - 0.7) < 0.01
 
 
+def test_a_rare_topic_has_its_own_cluster(spark):
+    # Invented texts: three of 20,000 are about metals.
+    text = F.when(F.col("id").isin(2_007, 10_007, 19_007), "zinc copper tin").otherwise(F.concat(F.lit("bread butter milk "), F.col("id") % 3))
+    frame = spark.range(20_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    found = {r.id: r.topic for r in with_topics(frame, topics=2).collect()}
+    rare = {found.pop(i) for i in (2_007, 10_007, 19_007)}
+    assert len(rare) == 1 and not rare & set(found.values())
+    assert with_topics(frame.limit(0)).count() == 0
+    assert [r.topic for r in with_topics(frame.limit(2).withColumn("text", F.lit(" "))).collect()] == [None, None]
+
+
 def test_mixing_odd_rows(spark):
     frame = spark.createDataFrame([(1, None, "en", 1, 5), (1, None, "en", 1, 5), (None, "a", None, None, None), (3, "a", "en", None, 0)], "id long, source string, lang string, topic int, n_tokens long")
     rows = mix(frame).collect()
