@@ -21,6 +21,7 @@ from tabular_insights.llm import blocks as b
 from tabular_insights.llm.words import chunks, text_buffers
 
 SAMPLE_TEXTS = 20_000
+TUNING_TEXTS = 500
 SYMBOLS = 128
 UNKNOWN = "und"
 
@@ -124,8 +125,9 @@ def _chances(entropy: np.ndarray, n: np.ndarray, sharpness: float) -> np.ndarray
 def identify(documents: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
     """Predict the language of every text, learning from rows where ``learn`` is true.
 
-    Training takes about ``sample_texts`` of these rows with a language and a text, chosen by
-    a hash of the id; a tenth of them calibrates.  Returns per input row ``id``,
+    Training takes about ``sample_texts`` of these rows per language, chosen by a hash of the
+    id, or all that a rarer language has; up to a tenth of them, about ``TUNING_TEXTS`` at
+    most, calibrates if there are 20 or more.  Returns per input row ``id``,
     ``lang_pred``, ``score`` (0 to 1, chance that the prediction is right) and ``accepted``
     (false if the text is less like its language than nearly all calibration texts).  A text
     that is null or has no letter, or any text if there is nothing to learn from, gives
@@ -133,10 +135,12 @@ def identify(documents: DataFrame, learn: Column, id_col: str = "doc_id", text_c
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"), F.coalesce(learn, F.lit(False)).alias("learn"))
     labelled = texts.where("learn and lang is not null and text is not null")
-    draw = F.pmod(F.xxhash64("id"), F.lit(1_000_003))
-    sample = labelled.where(draw < min(1, sample_texts / max(labelled.count(), 1)) * 1_000_003)
-    tuning = F.pmod(F.xxhash64("id", F.lit("tuning")), F.lit(10)) == 0
-    rows = sample.where(~tuning).mapInArrow(_count_trigrams, "lang string, codes binary, counts binary").groupBy("lang").applyInArrow(_sum_counts, "lang string, codes binary, counts binary").orderBy("lang").collect()
+    sizes = [(r.lang, min(1.0, sample_texts / r.n), min(0.1, TUNING_TEXTS / max(min(r.n, sample_texts), 1)) if r.n >= 20 else 0.0) for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()]
+    shares = documents.sparkSession.createDataFrame(sizes, "lang string, share double, tuning double")
+    draw = lambda *key: F.pmod(F.xxhash64("id", *map(F.lit, key)), F.lit(1_000_003)) / 1_000_003
+    sample = labelled.join(F.broadcast(shares), "lang").where(draw() < F.col("share"))
+    tuning = draw("tuning") < F.col("tuning")
+    rows = sample.where(~tuning).select("text", "lang").mapInArrow(_count_trigrams, "lang string, codes binary, counts binary").groupBy("lang").applyInArrow(_sum_counts, "lang string, codes binary, counts binary").orderBy("lang").collect()
     names = [r.lang for r in rows]
     models = [kneser_ney(np.frombuffer(r.codes, np.int32), np.frombuffer(r.counts, np.int64)) for r in rows]
     sharpness, limits = 2.0, np.full(len(names), np.inf)
@@ -148,7 +152,7 @@ def identify(documents: DataFrame, learn: Column, id_col: str = "doc_id", text_c
                 entropy, n = np.concatenate([e for e, *_ in found]), np.concatenate([n for _, n, _ in found])
                 yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(n), pa.array(list(entropy), pa.list_(pa.float64()))], ["lang", "n", "entropy"])
 
-    tuned = sample.where(tuning).mapInArrow(measure, "lang string, n long, entropy array<double>").where(F.col("lang").isin(names) & (F.col("n") > 0)).collect() if names else []
+    tuned = sample.where(tuning).select("text", "lang").mapInArrow(measure, "lang string, n long, entropy array<double>").where(F.col("lang").isin(names) & (F.col("n") > 0)).collect() if names else []
     if tuned:
         entropy, n, truth = np.array([r.entropy for r in tuned]), np.array([r.n for r in tuned]), np.array([names.index(r.lang) for r in tuned])
         own = np.arange(len(truth))

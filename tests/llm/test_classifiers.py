@@ -23,6 +23,14 @@ def test_language_of_odd_texts_and_empty_training(spark):
     assert identify(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_rare_language_keeps_all_its_texts(spark):
+    # Invented texts: three of 5,000 are in a language of their own.
+    rare = F.col("id").isin(11, 2_500, 4_000)
+    frame = spark.range(5_000).select(F.col("id").alias("doc_id"), F.when(rare, "zuk vozuk kvoz").otherwise("the cat and the hat").alias("text"), F.when(rare, "z").otherwise("e").alias("lang"))
+    found = identify(frame, F.lit(True), sample_texts=50).where("lang_pred = 'z'").collect()
+    assert sorted(r.id for r in found) == [11, 2_500, 4_000]
+
+
 def test_probabilities_of_each_context_sum_to_one():
     ((_, text, codes, letters),) = trigrams(pa.array(["the cat, the hat", None, "é"]))
     assert letters.tolist() == [12, 0, 1] and text[-1] == 2 and codes[-1] < SYMBOLS
