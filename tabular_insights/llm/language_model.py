@@ -7,8 +7,9 @@ over all training texts are the model's sufficient statistics, so noise-contrast
 estimation sees the whole corpus although the fit itself runs on one bounded matrix.
 Matrix products then give the normalised probability of every output in every context.
 
-Words that aren't in the head are counted where blocks of texts meet hash fragments (see
-``blocks``), so the counts may grow with the corpus without passing through one place.
+All words are counted where blocks of texts meet hash fragments (see ``blocks``), so the
+counts may grow with the corpus without passing through one place.  A fragment has the whole
+count of each of its words, and the head is chosen from the most frequent of every fragment.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tabular_insights.llm import blocks as b
 from tabular_insights.llm.words import Words, words
+from tabular_insights.session import ensure_checkpoint_dir
 
 HEAD_WORDS = 500
 DIMENSIONS = 32
@@ -28,19 +30,6 @@ STEPS = 300
 _END = np.uint64(0x5EED_0F_7E47)  # stands for the end of a text among the word hashes
 
 
-def _frequent(candidates: int):
-    """The most frequent words of each batch of training texts, with their counts."""
-
-    def count(batches):
-        for batch in batches:
-            hashes = [part.hashes for part in words(batch.column(0), lower=True)]
-            codes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
-            top = np.argsort(-counts, kind="stable")[:candidates]
-            yield pa.RecordBatch.from_arrays([pa.array(codes[top].view(np.int64)), pa.array(counts[top].astype(np.int64))], ["word", "n"])
-
-    return count
-
-
 def _outputs(part: Words, head: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Output, context and text of each token; each text ends with an end token."""
     size, texts = len(head), len(part.first) - 1
@@ -131,16 +120,23 @@ def _ask_counts(fragments: int):
     return ask
 
 
-def _total_counts(asked: pa.Table) -> pa.Table:
-    """Corpus counts of the words that each block asks for, and the fragment's own totals."""
-    codes, counts = b.unpacked(asked["codes"], np.uint64), b.unpacked(asked["counts"], np.uint32)
-    every, inverse = np.unique(np.concatenate(codes), return_inverse=True)
-    totals = np.bincount(inverse, np.concatenate(counts), minlength=len(every)).astype(np.int64)
-    each = np.split(totals[inverse], np.cumsum([len(x) for x in codes])[:-1])
-    return pa.table({
-        "block": asked["block"], "fragment": asked["fragment"], "counts": pa.array([b.packed(x) for x in each], pa.binary()),
-        "tokens": pa.array([int(totals.sum())] * len(asked), pa.int64()), "distinct": pa.array([int((totals > 0).sum())] * len(asked), pa.int64()),
-    })
+def _total_counts(head_words: int):
+    def total(asked: pa.Table) -> pa.Table:
+        """Corpus counts of the words that each block asks for, the fragment's own totals and its most frequent words."""
+        codes, counts = b.unpacked(asked["codes"], np.uint64), b.unpacked(asked["counts"], np.uint32)
+        every, inverse = np.unique(np.concatenate(codes), return_inverse=True)
+        totals = np.bincount(inverse, np.concatenate(counts), minlength=len(every)).astype(np.int64)
+        each = np.split(totals[inverse], np.cumsum([len(x) for x in codes])[:-1])
+        seen = np.flatnonzero((totals > 0) & (every != _END))
+        top = seen[np.lexsort((every[seen].view(np.int64), -totals[seen]))[:head_words]]
+        once = lambda values: pa.array([values, *[None] * (len(asked) - 1)], pa.list_(pa.int64()))
+        return pa.table({
+            "block": asked["block"], "fragment": asked["fragment"], "counts": pa.array([b.packed(x) for x in each], pa.binary()),
+            "tokens": pa.array([int(totals.sum())] * len(asked), pa.int64()), "distinct": pa.array([int((totals > 0).sum())] * len(asked), pa.int64()),
+            "word": once(every[top].view(np.int64)), "n": once(totals[top]),
+        })
+
+    return total
 
 
 def _score(head: np.ndarray, head_counts: np.ndarray, table: np.ndarray):
@@ -184,21 +180,22 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
     each time; other columns are ignored; an empty table gives an empty result.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    ensure_checkpoint_dir(documents.sparkSession)
     size = b.text_bytes(texts, "text")
     blocks, fragments = b.pieces(size, b.BLOCK_BYTES), min(b.pieces(size, b.FRAGMENT_BYTES), 1 << 16)
+    dealt = texts.withColumn("block", b.block_of(F.col("id"), blocks)).groupBy("block")
+    counted = dealt.applyInArrow(_ask_counts(fragments), "fragment int, block int, codes binary, counts binary").groupBy("fragment")
+    told = counted.applyInArrow(_total_counts(head_words), "block int, fragment int, counts binary, tokens long, distinct long, word array<long>, n array<long>").checkpoint()
+    frequent = told.select(F.inline(F.arrays_zip("word", "n"))).orderBy(F.desc("n"), "word").limit(head_words)
+    head = np.sort(np.array([r.word for r in frequent.collect()], np.int64).view(np.uint64))
+
     training = texts.where("learn").select("text")
-    frequent = training.mapInArrow(_frequent(8 * head_words), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    head = np.sort(np.array([r.word for r in frequent.orderBy(F.desc("n"), "word").limit(head_words).collect()], np.int64).view(np.uint64))
     rows = training.mapInArrow(_count_contexts(head, 8), "slice int, counts binary").groupBy("slice").applyInArrow(_add, "slice int, counts binary").orderBy("slice").collect()
     shape = (2 * (len(head) + 1), len(head) + 2)
     contexts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in rows]).reshape(shape) if rows else np.zeros(shape, np.int64)
     table = _fit(contexts, dimensions, NOISE_SAMPLES, STEPS)
-
-    dealt = texts.withColumn("block", b.block_of(F.col("id"), blocks)).groupBy("block")
-    counted = dealt.applyInArrow(_ask_counts(fragments), "fragment int, block int, codes binary, counts binary").groupBy("fragment")
-    told = counted.applyInArrow(_total_counts, "block int, fragment int, counts binary, tokens long, distinct long")
     result = "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return dealt.cogroup(told.groupBy("block")).applyInArrow(_score(head, contexts.sum(0)[: len(head)], table), result)
+    return dealt.cogroup(told.drop("word", "n").groupBy("block")).applyInArrow(_score(head, contexts.sum(0)[: len(head)], table), result)
 
 
 def document_scores(spark, sf_dir: str) -> DataFrame:

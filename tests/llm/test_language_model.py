@@ -44,6 +44,14 @@ def test_probabilities_sum_to_one(spark):
     assert table[0].argmax() == 0 and table[1].argmax() == 2
 
 
+def test_the_head_holds_the_words_most_frequent_overall(spark):
+    # Invented texts; "all" is rare in each of them, but the most frequent word of the eight together.
+    own = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda k: F.concat(F.lit("w"), "id", F.lit("x"), k)), " ")
+    frame = spark.range(0, 8, 1, 8).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("all"), own, own).alias("text"))
+    apart, together = ({r.id: r.score for r in lm.score_texts(x, F.lit(True), head_words=1).collect()} for x in (frame, frame.coalesce(1)))
+    assert apart == pytest.approx(together)
+
+
 def test_no_rows_and_nothing_to_learn_from(spark):
     frame = spark.createDataFrame([(1, "a b"), (2, None), (None, "")], "doc_id long, text string")
     rows = lm.score_texts(frame, F.lit(None).cast("boolean")).collect()
