@@ -79,7 +79,7 @@ def _fold(nodes: DataFrame, fanout: int, slice_levels: int) -> DataFrame:
     """
     slice_levels = min(slice_levels, nodes.agg(F.max("height")).first()[0] or 0)
     size = fanout**slice_levels
-    cut = nodes.select("group", F.floor(F.col("place") / size).alias("slice"), (F.col("place") % size).alias("at"), "height", "node")
+    cut = nodes.select("group", F.floor(F.col("place") / size).alias("slice"), (F.col("place") % size).alias("at"), "height", "node").repartition("group", "slice")
     folded = _levels(cut, fanout, slice_levels).checkpoint()
     tops = folded.where("at = 0").select("group", F.col("slice").alias("place"), F.greatest(F.col("height") - slice_levels, F.lit(0)).alias("height"), "node")
     if tops.where("height > 0").isEmpty():
