@@ -291,15 +291,15 @@ def build_sales_fact(spark: SparkSession, tables_dir: str, lake: str | None = No
 def key_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Declared primary and foreign keys of the staging tables, checked.
 
-    Staged order dates are compared as days (a midnight time is the same day);
-    text that is not a date is compared as it is.
+    Staged dates are compared as days (a midnight time is the same day); text
+    that is not a date is compared as it is.
     """
-    dates = tables["stg_dates"]
-    day_key = F.coalesce(parse_ymd_date("order_date").cast("string"), F.col("order_date"))
+    day = lambda c: F.coalesce(parse_ymd_date(c).cast("string"), F.col(c))
+    dates = tables["stg_dates"].withColumns({c: day(c) for c in ("order_date", "ship_date")})
     checks = [
         primary_key_checks(tables["stg_customers"], "stg_customers", "customer_id"),
         primary_key_checks(tables["stg_products"], "stg_products", "product_id"),
-        primary_key_checks(dates.withColumn("order_date", day_key), "stg_dates", "order_date"),
+        primary_key_checks(dates, "stg_dates", "order_date"),
         primary_key_checks(tables["stg_orders"], "stg_orders", "order_id"),
         foreign_key_checks(tables["stg_orders"], "stg_orders", "customer_id",
                            tables["stg_customers"], "customer_id"),

@@ -123,8 +123,9 @@ GROUP BY c.region
 ORDER BY total_sales DESC
 """
 
-_DAY = f"""COALESCE(CASE WHEN regexp_full_match(order_date, {_YMD})
-                     THEN CAST(TRY_CAST(substr(order_date, 1, 10) AS DATE) AS VARCHAR) END, order_date)"""
+def _day(column: str) -> str:
+    return f"""COALESCE(CASE WHEN regexp_full_match({column}, {_YMD})
+                     THEN CAST(TRY_CAST(substr({column}, 1, 10) AS DATE) AS VARCHAR) END, {column})"""
 
 
 def _pk(table: str, key: str, source: str) -> str:
@@ -150,7 +151,7 @@ SELECT 'stg_orders', '{column}', 'orphan',
 
 
 WAREHOUSE_KEY_AUDIT_SQL = (
-    f"WITH dates_by_day AS (SELECT * REPLACE ({_DAY} AS order_date) FROM stg_dates) "
+    f"WITH dates_by_day AS (SELECT * REPLACE ({_day('order_date')} AS order_date, {_day('ship_date')} AS ship_date) FROM stg_dates) "
     + " UNION ALL ".join([
         _pk("stg_customers", "customer_id", "stg_customers"),
         _pk("stg_products", "product_id", "stg_products"),

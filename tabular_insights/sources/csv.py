@@ -11,10 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+# A comma and the field after it.  A field that starts with a quote runs to its closing quote, and
+# two quotes inside mean one; elsewhere quotes are text.  Nothing here backtracks, at any length.
+_FIELD = r'(?s),("(?:[^"]++|"")*+"|(?!")[^,]*+)(?=,|\z)'
+
 # Text that exported files use for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
@@ -64,3 +68,17 @@ def load_staging_csv(
         *[F.col(f"`{f.name}`") for f in schema.fields],
     )
     return loaded, rejected
+
+
+def split_fields(line: Column) -> Column:
+    """Fields of a CSV line as an array; null when a quoted field has no proper end.
+
+    That is when its quote never closes, or when text follows the closing one.  An empty field is
+    null, and one that is quoted and empty is empty text.  Everything else is copied exactly.
+    """
+    whole = F.concat(F.lit(","), line)
+    parts = F.regexp_extract_all(whole, F.lit(_FIELD), F.lit(0))
+    # Damage leaves a gap between the fields found.
+    complete = F.array_join(parts, "") == whole
+    quoted = lambda part: F.replace(F.substring(part, F.lit(3), F.length(part) - 3), F.lit('""'), F.lit('"'))
+    return F.when(complete, F.transform(parts, lambda part: F.when(F.startswith(part, F.lit(',"')), quoted(part)).when(part != ",", F.substring(part, F.lit(2), F.length(part)))))

@@ -76,10 +76,10 @@ def test_star_tables_are_registered(spark, sf001, tmp_path):
     assert spark.table("staging.rejected_rows").count() >= 0
 
 
-def test_key_audit_compares_order_dates_as_days(spark):
-    # Made-up staging rows: one day written two ways, one day with two ship dates, one bad date.
+def test_key_audit_compares_dates_as_days(spark):
+    # Made-up staging rows: days written in two ways, one day with two ship dates, one bad date.
     dates = spark.createDataFrame(
-        [("2020-01-01", "2020-01-03"), ("2020-01-01 00:00:00", "2020-01-03"),
+        [("2020-01-01", "2020-01-03"), ("2020-01-01 00:00:00", "2020-01-03 00:00:00"),
          ("2020-01-02", "2020-01-04"), ("2020-01-02", "2020-01-05"), ("2020-02-30", None), (None, None)],
         "order_date string, ship_date string",
     ).select("*", F.lit(2020).alias("year"), F.lit(1).alias("quarter"), F.lit(1).alias("month"), F.lit(1).alias("day"))
