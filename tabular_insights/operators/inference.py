@@ -330,3 +330,39 @@ def linear_model(df: DataFrame, y: str, exprs: Mapping[str, Column]) -> LinearMo
     resid = F.col(y).cast("double") - model.fitted()
     model.sse = float(df.agg(F.sum(resid * resid)).first()[0] or 0.0)
     return model
+
+
+def gap_decomposition(df: DataFrame, y: str, terms: Mapping[str, Column], group: str, yardstick: int) -> list[tuple]:
+    """How far each group's mean of ``y`` lies below the yardstick's, split by the yardstick's regression.
+
+    A term's amount is its coefficient among the yardstick's rows times the difference of its
+    means; a term that is constant there has coefficient 0.  Returns (group, term, amount) rows:
+    ``gap``, one per term, and ``unexplained``, the rest.  Where the yardstick's rows don't
+    determine the coefficients, all amounts but the gap are None.  One aggregation gives the
+    moments of every group.
+    """
+    names = list(terms)
+    columns = ["__y", *names]
+    design = df.select(F.col(group).alias("__group"), F.col(y).cast("double").alias("__y"), *[terms[t].cast("double").alias(t) for t in names])
+    moments = [F.avg(c).alias(f"m_{c}") for c in columns] + [(F.max(t) > F.min(t)).alias(f"varies_{t}") for t in names]
+    moments += [F.covar_pop(a, b).alias(f"c_{a}_{b}") for i, a in enumerate(names) for b in [*names[i:], "__y"]]
+    groups = {r["__group"]: r for r in design.groupBy("__group").agg(*moments).collect()}
+    best = groups.pop(yardstick, None)
+    coefficients = None
+    if best is not None:
+        kept = [t for t in names if best[f"varies_{t}"]]
+        spread = np.array([math.sqrt(best[f"c_{t}_{t}"]) for t in kept])
+        moment = lambda i, j: best[f"c_{kept[min(i, j)]}_{kept[max(i, j)]}"]
+        # Scaled to correlations, so that the rank doesn't hang on the terms' units.
+        r = np.array([[moment(i, j) for j in range(len(kept))] for i in range(len(kept))]).reshape(len(kept), -1) / np.outer(spread, spread)
+        if not kept or np.linalg.matrix_rank(r, tol=1e-9, hermitian=True) == len(kept):
+            found = np.linalg.solve(r, np.array([best[f"c_{t}___y"] for t in kept]) / spread) / spread if kept else []
+            coefficients = dict.fromkeys(names, 0.0) | dict(zip(kept, map(float, found), strict=True))
+    out = []
+    for key in sorted(groups, key=lambda k: (k is not None, k)):
+        row = groups[key]
+        gap = None if best is None else best["m___y"] - row["m___y"]
+        amounts = {t: coefficients and coefficients[t] * (best[f"m_{t}"] - row[f"m_{t}"]) for t in names}
+        rest = None if coefficients is None else gap - sum(amounts.values())
+        out += [(key, "gap", gap), *[(key, t, amounts[t]) for t in names], (key, "unexplained", rest)]
+    return out

@@ -32,7 +32,7 @@ from tabular_insights.functions.text import (
     parse_mdy_date,
     to_number,
 )
-from tabular_insights.operators.cleaning import fill_within_group, impute_group_mean
+from tabular_insights.operators.cleaning import fill_within_group, impute_group_mean, number_runs
 from tabular_insights.operators.quality import (
     blank_rows,
     non_numeric_counts,
@@ -151,8 +151,13 @@ def bronze_frame(feed: DataFrame) -> DataFrame:
 # Silver
 # --------------------------------------------------------------------------
 
-def to_silver(bronze: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:
-    """The ordered silver repairs over bronze rows."""
+def judge_sales(bronze: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:
+    """The ordered repairs over all bronze rows, with what bars a row from silver.
+
+    ``reason`` is null for the rows that stay, else ``no_delivery_period`` or ``incomplete``;
+    ``missing_columns`` names the columns that were null when the row was dropped.  Dropped rows
+    lend no values to the repairs after their drop.
+    """
     df = bronze.select(
         *[
             to_number(c).alias(c) if c in ("product_price", "total_price", "delivery_period") else F.col(c)
@@ -160,17 +165,24 @@ def to_silver(bronze: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:
         ]
     )
     df = impute_group_mean(df, ["product_price", "delivery_period"], "product_name")
-    df = df.where(F.col("delivery_period").isNotNull()).withColumn(
-        "delivery_period", F.col("delivery_period").try_cast("int"))
-    df = df.withColumn(
+    df = df.withColumn("known_period", F.col("delivery_period").isNotNull()).withColumn(
+        "delivery_period", F.col("delivery_period").try_cast("int")).withColumn(
         "total_price", F.coalesce(F.col("total_price"), F.col("product_price") * F.col("quantity_sold")))
     # The fills read these rows several times: store them once.
     ensure_checkpoint_dir(df.sparkSession)
     df = df.checkpoint()
+    unknown = df.where("not known_period").select(*BRONZE_COLUMNS, F.array(F.lit("delivery_period")).alias("missing_columns"), F.lit("no_delivery_period").alias("reason"))
+    df = df.where("known_period").drop("known_period")
     df = fill_within_group(df, ["first_name", "last_name", "gender", "email"], "cust_id", "order_id", chunk_rows)
     df = fill_within_group(df, ["product_name", "product_category"], "product_id", "order_id", chunk_rows)
-    df = df.dropna(subset=[c for c in BRONZE_COLUMNS if c != "order_id"])
-    return df.select(
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), c) for c in BRONZE_COLUMNS if c != "order_id"]))
+    judged = df.withColumn("missing_columns", missing).withColumn("reason", F.when(F.size("missing_columns") > 0, "incomplete"))
+    return judged.unionByName(unknown)
+
+
+def to_silver(bronze: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:
+    """The ordered silver repairs over bronze rows."""
+    return judge_sales(bronze, chunk_rows).where("reason is null").select(
         "order_id", "cust_id", "first_name", "last_name", "gender", "email", "product_id",
         "product_name",
         canonicalize("product_category", CATEGORY_SYNONYMS).alias("product_category"),
@@ -252,11 +264,15 @@ def bronze_audit_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_file_audit(to_bronze(new_landing_rows(read_table(spark, tables_dir, FEED))))
 
 
-def _silver(spark: SparkSession, tables_dir: str, lake: str | None) -> DataFrame:
-    """Silver rows of a lake's bronze table, or straight from the feed where no lake is kept."""
+def _bronze(spark: SparkSession, tables_dir: str, lake: str | None) -> DataFrame:
+    """A lake's bronze table, or bronze straight from the feed where no lake is kept."""
     if lake is None:
-        return to_silver(bronze_frame(read_table(spark, tables_dir, FEED)))
-    return to_silver(ingest_sales_bronze(spark, tables_dir, lake))
+        return bronze_frame(read_table(spark, tables_dir, FEED))
+    return ingest_sales_bronze(spark, tables_dir, lake)
+
+
+def _silver(spark: SparkSession, tables_dir: str, lake: str | None) -> DataFrame:
+    return to_silver(_bronze(spark, tables_dir, lake))
 
 
 def build_silver_sales(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
@@ -265,6 +281,12 @@ def build_silver_sales(spark: SparkSession, tables_dir: str, lake: str | None =
     return replace_table(_silver(spark, tables_dir, lake), path)
 
 
+def silver_dropped_rows(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """Every bronze row that silver drops: why, what it lacked, and what it was worth."""
+    return judge_sales(_bronze(spark, tables_dir, lake)).where("reason is not null").select(
+        "order_id", "reason", "missing_columns", "cust_id", "product_id", F.col("total_price").alias("lost_total"))
+
+
 def _gold(name: str, spark: SparkSession, tables_dir: str, lake: str | None, build=None) -> DataFrame:
     build = build or GOLD_TABLES[name]
     path = table_path(lake_dir(spark, lake), "gold", name)
@@ -403,6 +425,34 @@ def stream_monthly_revenue(spark: SparkSession, tables_dir: str, lake: str | Non
     return monthly_revenue_stream(spark, tables_dir, lake_dir(spark, lake))
 
 
+# --------------------------------------------------------------------------
+# Customer history
+# --------------------------------------------------------------------------
+
+def customer_versions(feed: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:
+    """Dated versions of each customer's email and shipping address, from the lines in landing order.
+
+    Missing values are filled from the customer's nearest earlier line, else the nearest later
+    one.  A version lasts as long as both stay the same.
+    """
+    lines = new_landing_rows(feed.where(F.col("id").isNotNull())).select(F.col("id").alias("cust_id"), "email", "shipping_address", *LANDING_ORDER)
+    numbered = assign_sequence(lines, [F.col(c).asc_nulls_first() for c in LANDING_ORDER], "at").drop("landing_file", "line_no")
+    details = ["email", "shipping_address"]
+    known = fill_within_group(numbered, details, "cust_id", "at", chunk_rows)
+    versions = number_runs(known, details, "cust_id", "at", "version", chunk_rows).groupBy("cust_id", "version").agg(
+        F.min_by(F.struct(*details, "landed_at"), "at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    # The next version is found by its number, so a customer with many of them needs no window.
+    following = versions.select("cust_id", (F.col("version") - 1).alias("version"), F.col("first.landed_at").alias("valid_to"))
+    return versions.join(following, ["cust_id", "version"], "left").select(
+        "cust_id", "version", "first.email", "first.shipping_address", F.col("first.landed_at").alias("valid_from"), "valid_to", "lines")
+
+
+def build_customer_history(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """Replace the customer history table and return it."""
+    path = table_path(lake_dir(spark, lake), "silver", "customer_history")
+    return replace_table(customer_versions(read_table(spark, tables_dir, FEED)), path)
+
+
 # --------------------------------------------------------------------------
 # Further feed audits
 # --------------------------------------------------------------------------

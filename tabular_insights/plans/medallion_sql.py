@@ -174,3 +174,33 @@ SALES_SHARED_PRODUCT_NAMES_SQL = """
 SELECT product_name, COUNT(DISTINCT product_id) AS product_ids, COUNT(*) AS rows
 FROM sales_feed WHERE product_name IS NOT NULL AND product_id IS NOT NULL
 GROUP BY product_name HAVING COUNT(DISTINCT product_id) > 1"""
+
+_MISSING = ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in _REQUIRED)
+
+SILVER_DROPPED_ROWS_SQL = "WITH" + _SILVER + f"""
+SELECT order_id, 'no_delivery_period' AS reason, ['delivery_period'] AS missing_columns, cust_id, product_id,
+       COALESCE(total_price, product_price * quantity_sold) AS lost_total
+FROM imputed WHERE delivery_period IS NULL
+UNION ALL
+SELECT order_id, 'incomplete', list_filter([{_MISSING}], lambda x: x IS NOT NULL), cust_id, product_id, total_price
+FROM by_product WHERE order_id NOT IN (SELECT order_id FROM silver)"""
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH lines AS (
+    SELECT *, row_number() OVER (ORDER BY landed_at, landing_file, line_no) AS order_id
+    FROM (SELECT DISTINCT ON (landing_file, line_no) * FROM sales_feed WHERE id IS NOT NULL)
+),
+filled AS (SELECT id, landed_at, order_id, {_fill('email', 'id')}, {_fill('shipping_address', 'id')} FROM lines),
+marked AS (
+    SELECT *, (lag(order_id) OVER w IS NULL OR email IS DISTINCT FROM lag(email) OVER w
+               OR shipping_address IS DISTINCT FROM lag(shipping_address) OVER w)::INTEGER AS opens
+    FROM filled WINDOW w AS (PARTITION BY id ORDER BY order_id)
+),
+numbered AS (SELECT *, CAST(SUM(opens) OVER (PARTITION BY id ORDER BY order_id) AS INTEGER) AS version FROM marked),
+versions AS (
+    SELECT id AS cust_id, version, any_value(email) AS email, any_value(shipping_address) AS shipping_address,
+           min(landed_at) AS valid_from, COUNT(*) AS lines
+    FROM numbered GROUP BY id, version
+)
+SELECT cust_id, version, email, shipping_address, valid_from,
+       lead(valid_from) OVER (PARTITION BY cust_id ORDER BY version) AS valid_to, lines FROM versions"""

@@ -32,6 +32,7 @@ from tabular_insights.operators.inference import (
     LinearModel,
     anova_oneway,
     correlations,
+    gap_decomposition,
     linear_model,
     mean_interval,
     one_sample_t,
@@ -298,6 +299,8 @@ def approx_income_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
 # Income regression
 # --------------------------------------------------------------------------
 
+HIGHEST_EARNING_RACE = 4
+
 MODEL_COLUMNS = ["income", "race", "gpa_band", "total_incarcerations", "household_net_worth", "urban_rural", "gender"]
 
 
@@ -359,6 +362,12 @@ def _nan_none(x):
     return None if x is None or x != x else x
 
 
+def income_gap_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each race group's income gap to the highest-earning group the studied factors explain."""
+    rows = gap_decomposition(model_rows(spark, tables_dir), "income", _shared_terms(), "race", HIGHEST_EARNING_RACE)
+    return spark.createDataFrame(rows, "race int, term string, amount double")
+
+
 def regression_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted values, residuals, leverage and Cook's distance per respondent of the income model."""
     rows = model_rows(spark, tables_dir)

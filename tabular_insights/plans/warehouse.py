@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_insights.functions.text import INTEGER_NUMERAL, parse_ymd_date, strip
+from tabular_insights.operators.baskets import pair_counts
 from tabular_insights.operators.quality import foreign_key_checks, primary_key_checks
 from tabular_insights.operators.sequence import assign_sequence
 from tabular_insights.session import lake_dir, table_path
@@ -284,6 +285,55 @@ def build_sales_fact(spark: SparkSession, tables_dir: str, lake: str | None = No
     return replace_table(sales_fact(read_table(spark, tables_dir, "stg_orders"), cdim, pdim), path)
 
 
+# --------------------------------------------------------------------------
+# Wide sales and baskets
+# --------------------------------------------------------------------------
+
+def members(dimension: DataFrame, natural_key: str, key: str, on_conflict: str = "first") -> DataFrame:
+    """One dimension row per natural key: the one with the lowest surrogate key.
+
+    With ``on_conflict="error"`` a natural key with several rows raises ``ValueError`` instead,
+    which names the first twenty.
+    """
+    known = dimension.where(F.col(natural_key).isNotNull())
+    if on_conflict == "error":
+        conflicts = known.groupBy(natural_key).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        named = [r[0] for r in conflicts.orderBy(natural_key).limit(21).collect()]
+        if named:
+            raise ValueError(f"{natural_key} has conflicting rows for {', '.join(named[:20])}{' and others' if len(named) > 20 else ''}")
+    rest = [c for c in dimension.columns if c != natural_key]
+    return known.groupBy(natural_key).agg(F.min_by(F.struct(*rest), key).alias("member")).select(natural_key, "member.*")
+
+
+def wide_sales(stg_orders: DataFrame, customer_dim: DataFrame, product_dim: DataFrame, on_conflict: str = "first") -> DataFrame:
+    """Every order line once, with the attributes of its customer and product; unknown ones have key -1."""
+    customers = members(customer_dim.select("customer_id", "customer_key", "customer_name", "segment", "region"), "customer_id", "customer_key", on_conflict)
+    products = members(product_dim, "product_id", "product_key", on_conflict)
+    joined = stg_orders.join(customers, "customer_id", "left").join(products, "product_id", "left")
+    unknown = lambda key: F.coalesce(key, F.lit(-1).cast("long")).alias(key)
+    return joined.select(
+        "order_id", "order_date", "order_status", "customer_id", unknown("customer_key"), "customer_name", "segment", "region",
+        "product_id", unknown("product_key"), "category", "sub_category", "product_name", "sales", "quantity", "discount", "profit")
+
+
+def build_wide_sales(spark: SparkSession, tables_dir: str, lake: str | None = None, on_conflict: str = "first") -> DataFrame:
+    """Replace the wide sales table and return it; ``on_conflict="error"`` stops at ids with conflicting rows."""
+    wide = wide_sales(read_table(spark, tables_dir, "stg_orders"), *_dims(spark, tables_dir), on_conflict)
+    return replace_table(wide, table_path(lake_dir(spark, lake), "warehouse", "wide_sales"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of products that share an order, and how much more often than by chance."""
+    lines = read_table(spark, tables_dir, "stg_orders").where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    orders = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    total = lines.agg(F.count_distinct("order_id").alias("total"))
+    of = lambda side: orders.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}"))
+    pairs = pair_counts(lines, "order_id", "product_id").withColumnsRenamed({"item_a": "product_a", "item_b": "product_b", "together": "orders_together"})
+    lift = F.col("orders_together").cast("double") * total.scalar() / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.join(of("a"), "product_a").join(of("b"), "product_b").select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
 # --------------------------------------------------------------------------
 # Key audit
 # --------------------------------------------------------------------------

@@ -161,3 +161,23 @@ WAREHOUSE_KEY_AUDIT_SQL = (
         _fk("product_id", "stg_products", "product_id"),
     ])
 )
+
+WIDE_SALES_SQL = "WITH" + _DIMENSIONS + """,
+customers AS (SELECT DISTINCT ON (customer_id) * FROM customer_dim ORDER BY customer_id, customer_key),
+products AS (SELECT DISTINCT ON (product_id) * FROM product_dim ORDER BY product_id, product_key)
+SELECT o.order_id, o.order_date, o.order_status, o.customer_id, COALESCE(c.customer_key, -1) AS customer_key,
+       c.customer_name, c.segment, c.region, o.product_id, COALESCE(p.product_key, -1) AS product_key,
+       p.category, p.sub_category, p.product_name, o.sales, o.quantity, o.discount, o.profit
+FROM stg_orders o
+LEFT JOIN customers c ON o.customer_id = c.customer_id
+LEFT JOIN products p ON o.product_id = p.product_id"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH items AS (SELECT DISTINCT order_id, product_id FROM stg_orders WHERE product_id IS NOT NULL),
+orders AS (SELECT product_id, COUNT(*) AS orders FROM items GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together,
+       any_value(x.orders) AS orders_a, any_value(y.orders) AS orders_b,
+       COUNT(*)::DOUBLE * (SELECT COUNT(DISTINCT order_id) FROM items) / (any_value(x.orders)::DOUBLE * any_value(y.orders)) AS lift
+FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN orders x ON x.product_id = a.product_id JOIN orders y ON y.product_id = b.product_id
+GROUP BY a.product_id, b.product_id"""

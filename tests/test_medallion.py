@@ -9,6 +9,8 @@ from oracle import assert_matches
 LAKE_QUERIES = [
     ("ingest_sales_bronze", q.BRONZE_SQL, False),
     ("build_silver_sales", q.SILVER_SQL, False),
+    ("silver_dropped_rows", q.SILVER_DROPPED_ROWS_SQL, False),
+    ("build_customer_history", q.CUSTOMER_HISTORY_SQL, False),
     ("silver_preview", q.SILVER_PREVIEW_SQL, True),
     ("gold_sales_by_category", q.GOLD_SALES_BY_CATEGORY_SQL, False),
     ("gold_top_products", q.GOLD_TOP_PRODUCTS_SQL, True),
@@ -194,3 +196,23 @@ def test_csv_landing_files_give_the_same_bronze(spark, sf001, tmp_path):
     assert landed.count() == expected.count() > 0
     columns = ["order_id", "cust_id", "purchase_date", "total_price"]
     assert landed.select(columns).exceptAll(expected.select(columns)).count() == 0
+
+
+def test_dropped_rows_and_silver_are_bronze(spark, odd, tmp_path):
+    silver = {r.order_id for r in m.build_silver_sales(spark, odd, str(tmp_path)).select("order_id").collect()}
+    dropped = [r.order_id for r in m.silver_dropped_rows(spark, odd, str(tmp_path)).collect()]
+    assert len(dropped) == len(set(dropped)) and not silver & set(dropped)
+    assert len(silver) + len(dropped) == spark.read.parquet(f"{tmp_path}/bronze/sales").count()
+
+
+def test_customer_versions_across_chunks(spark):
+    # Made-up feed: one customer whose address changes, comes back and is missing at times.
+    places = ["a", "a", None, "b", "b", "a", None, "a", "c", "c", "c", None, "d"]
+    rows = [("7", None if i == 4 else "m", place, "f", i) for i, place in enumerate(places)] + [("8", None, None, "f", 50), (None, "x", "y", "f", 51)]
+    feed = spark.createDataFrame(rows * 2, "id string, email string, shipping_address string, landing_file string, line_no int").withColumn("landed_at", F.timestamp_seconds("line_no"))
+    whole = sorted(m.customer_versions(feed).collect())
+    for chunk_rows in (1, 2, 3, 5):
+        assert sorted(m.customer_versions(feed, chunk_rows).collect()) == whole
+    assert [(r.cust_id, r.version, r.shipping_address, r.lines) for r in whole] == [
+        ("7", 1, "a", 3), ("7", 2, "b", 2), ("7", 3, "a", 3), ("7", 4, "c", 4), ("7", 5, "d", 1), ("8", 1, None, 1)]
+    assert [r.valid_to is None for r in whole] == [False] * 4 + [True, True]

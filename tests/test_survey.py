@@ -2,8 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabular_insights.functions import distributions as d
+from tabular_insights.operators.inference import gap_decomposition
 from tabular_insights.plans import survey as s
 from tabular_insights.plans import survey_sql as q
 
@@ -171,3 +173,31 @@ def test_forest_importance_laws(spark, sf001):
     assert sorted(r.predictor for r in rows) == sorted(s.FOREST_PREDICTORS)
     assert math.isclose(sum(r.importance for r in rows), 1.0, rel_tol=1e-9)
     assert sorted(r.rank for r in rows) == list(range(1, 7))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_income_gap_adds_up(spark, request, folder):
+    rows = s.model_rows(spark, request.getfixturevalue(folder))
+    data = rows.select("income", "race", *[c.cast("double").alias(t) for t, c in s._shared_terms().items()]).toPandas().astype(float)
+    terms = list(s._shared_terms())
+    best = data[data.race == 4]
+    beta = np.linalg.lstsq(np.column_stack([np.ones(len(best)), best[terms] - best[terms].mean()]), best.income, rcond=None)[0][1:]
+    found = {}
+    for r in s.income_gap_decomposition(spark, request.getfixturevalue(folder)).collect():
+        found.setdefault(r.race, {})[r.term] = r.amount
+    assert set(found) == set(data.race) - {4}
+    for race, amounts in found.items():
+        means = data[data.race == race].mean()
+        assert amounts["gap"] == pytest.approx(best.income.mean() - means.income)
+        assert [amounts[t] for t in terms] == pytest.approx(list(beta * (best[terms].mean() - means[terms])), rel=1e-6, abs=1e-6)
+        assert sum(v for t, v in amounts.items() if t != "gap") == pytest.approx(amounts["gap"])
+
+
+def test_income_gap_without_a_unique_regression(spark):
+    # Made-up rows: the two terms rise together in the yardstick's group, and one of them is constant in the second table.
+    split = lambda rows: gap_decomposition(spark.createDataFrame(rows, "y double, g int, a double, b double"), "y", {"a": F.col("a"), "b": F.col("b")}, "g", 4)
+    tied = [(1.0, 4, 1.0, 2.0), (2.0, 4, 2.0, 4.0), (4.0, 4, 3.0, 6.0), (1.0, 1, 0.0, 0.0)]
+    assert split(tied) == [(1, "gap", pytest.approx(4 / 3)), (1, "a", None), (1, "b", None), (1, "unexplained", None)]
+    flat = [(1.0, 4, 1.0, 5.0), (3.0, 4, 2.0, 5.0), (1.0, 1, 1.0, 0.0)]
+    assert split(flat) == [(1, "gap", 1.0), (1, "a", pytest.approx(1.0)), (1, "b", 0.0), (1, "unexplained", pytest.approx(0.0))]
+    assert split([(1.0, 1, 1.0, 0.0)]) == [(1, "gap", None), (1, "a", None), (1, "b", None), (1, "unexplained", None)]

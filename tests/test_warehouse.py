@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tabular_insights.operators.baskets import pair_counts
 from tabular_insights.plans import warehouse as w
 from tabular_insights.plans import warehouse_sql as q
 
@@ -12,6 +13,8 @@ CASES = [
     ("build_product_dimension", q.PRODUCT_DIMENSION_SQL, False),
     ("build_date_dimension", q.DATE_DIMENSION_SQL, False),
     ("warehouse_key_audit", q.WAREHOUSE_KEY_AUDIT_SQL, False),
+    ("build_wide_sales", q.WIDE_SALES_SQL, False),
+    ("products_bought_together", q.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     ("revenue_by_category", q.REVENUE_BY_CATEGORY_SQL, True),
     ("top_spenders", q.TOP_SPENDERS_SQL, True),
     ("quarterly_revenue", q.QUARTERLY_REVENUE_SQL, True),
@@ -96,3 +99,20 @@ def test_key_audit_compares_dates_as_days(spark):
     assert audit[("stg_orders", "product_id", "orphan")] == 1
     assert audit[("stg_orders", "customer_id", "orphan")] == 0
     assert len(audit) == 16
+
+
+def test_wide_sales_can_refuse_conflicting_ids(spark, sf001, tmp_path):
+    with pytest.raises(ValueError, match="customer_id has conflicting rows for [A-Z]{2}-"):
+        w.build_wide_sales(spark, sf001, str(tmp_path), on_conflict="error")
+    assert not (tmp_path / "warehouse").exists()
+    one = spark.createDataFrame([("P", 1, "x"), (None, 2, "y"), (None, 3, "z")], "product_id string, product_key long, name string")
+    assert w.members(one, "product_id", "product_key", on_conflict="error").count() == 1
+
+
+def test_pairs_of_a_very_large_basket(spark):
+    # Made-up baskets: one holds 60 items, several times over, and is cut into blocks.
+    rows = [("big", f"{i:03}") for i in range(60)] * 2 + [("b", "001"), ("b", "002"), ("b", None), ("c", "001"), ("c", "é")]
+    baskets = spark.createDataFrame(rows, "basket string, item string")
+    pairs = {(r.item_a, r.item_b): r.together for r in pair_counts(baskets, "basket", "item", block_items=7).collect()}
+    expected = {(f"{i:03}", f"{j:03}"): 1 for j in range(60) for i in range(j)}
+    assert pairs == expected | {("001", "002"): 2, ("001", "é"): 1}
