@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabular_insights.llm import blocks as b
-from tabular_insights.llm.words import words
+from tabular_insights.llm.words import passed_on, result_type, words
 from tabular_insights.session import ensure_checkpoint_dir
 
 TOPICS = 8
@@ -113,11 +113,12 @@ def _centres(profiles: DataFrame, topics: int, rounds: int = 15) -> np.ndarray:
     return centres
 
 
-def with_topics(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", topics: int = TOPICS) -> DataFrame:
+def with_topics(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", topics: int = TOPICS, carry: Column | None = None) -> DataFrame:
     """``id``, ``topic`` (a cluster of word use) and ``n_tokens`` (words) of every text.
 
     All texts set the clusters; their profiles are stored once, with the checkpoints.  A text
-    without words has a null topic.
+    without words has a null topic.  Every row is judged by itself, whatever its id.  A column
+    to ``carry`` comes back as ``carried``, with the ``text``.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -127,9 +128,11 @@ def with_topics(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
         for batch in batches:
             profiles, sizes = _word_profiles(batch.column("text"))
             nearest = (profiles.astype(float) @ centres.T).argmax(1) if len(centres) else np.zeros(len(sizes), np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(nearest.astype(np.int32), mask=sizes == 0), pa.array(sizes)], ["id", "topic", "n_tokens"])
+            found = {"id": batch.column("id"), "topic": pa.array(nearest.astype(np.int32), mask=sizes == 0), "n_tokens": pa.array(sizes)}
+            yield pa.RecordBatch.from_pydict(passed_on(batch, found))
 
-    return texts.mapInArrow(assign, "id long, topic int, n_tokens long")
+    rows = texts if carry is None else documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), carry.alias("carried"))
+    return rows.mapInArrow(assign, result_type("id long, topic int, n_tokens long", rows))
 
 
 def _targets(tokens: np.ndarray, temper: float, total: float) -> np.ndarray:
@@ -191,12 +194,20 @@ def mix(documents: DataFrame, margins: tuple[str, ...] = MARGINS, tokens_col: st
     return documents.join(table, same, "left").drop(*(f"cell_{m}" for m in margins)).withColumn("selected", draw < F.col("probability"))
 
 
-def mixed(documents: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Chance and selection of each document by its source, language and topic."""
-    labels = documents.select(F.col(id_col).cast("long").alias("id"), F.col("source"), F.col("lang"))
-    return mix(labels.join(with_topics(documents, id_col), "id"))
+def mixed(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Chance and selection of each document by its source, language and topic.
+
+    Returns one row per input row, repeated and null ids included: ``id``, ``text``, ``source``,
+    ``lang``, ``topic``, ``n_tokens``, ``probability``, ``selected`` and ``carried``, a struct of
+    the document's other columns.  Null categories count as categories; rows with equal id and
+    categories are selected together.
+    """
+    own = F.struct(*[F.col(c) for c in documents.columns if c != text_col])
+    rows = with_topics(documents, id_col, text_col, carry=own)
+    return mix(rows.select("id", "text", "carried.source", "carried.lang", "topic", "n_tokens", "carried"))
 
 
 def document_mixture(spark, sf_dir: str) -> DataFrame:
     """Sampling chance and selection of every document of the ``documents`` table."""
-    return mixed(spark.read.parquet(f"{sf_dir}/documents.parquet")).withColumnRenamed("id", "doc_id")
+    found = mixed(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return found.drop("text", "carried").withColumnRenamed("id", "doc_id")

@@ -62,6 +62,8 @@ def _search(k: int, tables: int, probed: float, length: float):
             ids, vectors = members["id"].to_numpy(), _matrix(members["vector"])
             asked, questions = queries["id"].to_numpy(), _matrix(queries["vector"])
             held, asking = _padded(vectors, length, False), _padded(questions, length, True)
+            # Rows that repeat an id may outrank others, but fill one place together.
+            repeated = len(ids) - len(np.unique(ids))
             probes = max(1, round(2 * held.shape[1] * probed))
             buckets, opened = [], []
             for table in range(tables):
@@ -79,10 +81,11 @@ def _search(k: int, tables: int, probed: float, length: float):
                     hit = ids != query
                 near = np.flatnonzero(hit)
                 score = (vectors[near] * question).sum(1)
-                if len(near) > k:
-                    top = score >= np.partition(score, len(score) - k)[len(score) - k]
+                if len(near) > k + repeated:
+                    top = score >= np.partition(score, len(score) - k - repeated)[len(score) - k - repeated]
                     near, score = near[top], score[top]
-                best = np.lexsort((ids[near], -score))[:k]
+                best = np.lexsort((ids[near], -score))
+                best = best[np.sort(np.unique(ids[near[best]], return_index=True)[1])[:k]]
                 found.append((query, ids[near[best]], score[best]))
         return pa.table({
             "query_id": pa.array([q for q, *_ in found], pa.int64()), "ids": pa.array([i for _, i, _ in found], pa.list_(pa.int64())),
@@ -100,7 +103,8 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20, id_col: str = "vec_id
     a slice that would yield fewer than ``k`` rows.  Returns ``query_id``, ``rank`` (from 1),
     ``id`` and ``score``.  Vectors that are null, zero, empty or hold a null or non-finite
     component, and null ids, take no part; vectors are compared with those of their own
-    dimension.  Rows with the query's id are never its neighbours; a repeated id answers once per row.
+    dimension.  Rows with the query's id are never its neighbours; rows that repeat an id
+    count as one neighbour, at the best of their scores.
     """
     vector = F.col(vector_col).cast("array<double>")
     usable = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("vector", lambda x: x != 0)
@@ -115,7 +119,8 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20, id_col: str = "vec_id
     keys = ["dimension", "slice", "block"]
     found = members.groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInArrow(_search(k, tables, probed, length or 1.0), "query_id long, ids array<long>, scores array<double>")
     pairs = F.transform(F.arrays_zip("ids", "scores"), lambda x: F.struct((-x["scores"]).alias("far"), x["ids"].alias("id")))
-    best = found.groupBy("query_id").agg(F.slice(F.sort_array(F.flatten(F.collect_list(pairs))), 1, k).alias("best"))
+    scored = found.select("query_id", F.inline(pairs)).groupBy("query_id", "id").agg(F.min("far").alias("far"))
+    best = scored.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("far", "id"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("at", "one")).select("query_id", (F.col("at") + 1).alias("rank"), F.col("one.id").alias("id"), (-F.col("one.far")).alias("score"))
 
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabular_insights.llm import blocks as b
-from tabular_insights.llm.words import Words, words
+from tabular_insights.llm.words import Words, passed_on, result_type, words
 
 WIDTH = 13
 _LAST = np.iinfo(np.int64).max
@@ -169,29 +170,35 @@ def _remove(width: int):
         offsets = np.cumsum(np.concatenate(sizes))
         text = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(np.concatenate(data)))
         whole = lambda x: pa.array(np.concatenate([np.zeros(0, np.int64), *x]), pa.int64())
-        return pa.table({"id": documents["id"], "n_words": whole(counts), "n_removed": whole(removed), "kept_text": text.cast(pa.string())})
+        n_removed, text = whole(removed), text.cast(pa.string())
+        result = {"id": documents["id"], "n_words": whole(counts), "n_removed": n_removed, "kept_text": text}
+        left = pa.compute.if_else(pa.compute.greater(n_removed, 0), text, documents["text"].combine_chunks()) if "carried" in documents.column_names else None
+        return pa.table(passed_on(documents, result, left))
 
     return remove
 
 
-def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH) -> DataFrame:
+def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH, carry: Column | None = None) -> DataFrame:
     """Remove every run of ``width`` words that also stands in a document with a smaller id.
 
     Words are split at ASCII blanks and compared unchanged.  All runs are judged on the input
     texts.  Returns ``id`` (long), ``n_words``, ``n_removed`` and ``kept_text`` (the kept words
     joined by one space), one row per input row.  Null texts and texts without words give an
     empty text.  Rows with the same id don't remove each other's passages; a null id counts as
-    the largest.  Other columns are ignored, and an empty table gives an empty result.
+    the largest.  Other columns are ignored, and an empty table gives an empty result.  A column
+    to ``carry`` comes back as ``carried``, with ``text``: the kept text, or the whole one as it
+    was if nothing is removed.
     """
     anchor = (width + 1) // 2
-    texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    carried = [] if carry is None else [carry.alias("carried")]
+    texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *carried)
     size = b.text_bytes(texts, "text")
     blocks, fragments = b.pieces(size, b.BLOCK_BYTES), min(b.pieces(size, b.FRAGMENT_BYTES), 1 << 16)
-    dealt = texts.select(b.block_of(F.col("id"), blocks).alias("block"), "id", "text").groupBy("block")
+    dealt = texts.select(b.block_of(F.col("id"), blocks).alias("block"), *texts.columns).groupBy("block")
     hits = dealt.applyInArrow(_probe(anchor, fragments), "fragment int, block int, codes binary, marks binary").groupBy("fragment").applyInArrow(_hits, _ANSWER)
     runs = dealt.cogroup(hits.groupBy("block")).applyInArrow(_extend(width, anchor, fragments), "fragment int, block int, codes binary, holders binary")
     taken = runs.groupBy("fragment").applyInArrow(_earlier, _ANSWER)
-    return dealt.cogroup(taken.groupBy("block")).applyInArrow(_remove(width), "id long, n_words long, n_removed long, kept_text string")
+    return dealt.cogroup(taken.groupBy("block")).applyInArrow(_remove(width), result_type("id long, n_words long, n_removed long, kept_text string", texts))
 
 
 def documents_without_repeats(spark, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabular_insights.llm.words import words
+from tabular_insights.llm.words import passed_on, result_type, words
 from tabular_insights.session import ensure_checkpoint_dir
 
 POSITIVE_TEXTS = 6_000
@@ -112,7 +112,7 @@ def _sampled(rows: DataFrame, size: int) -> DataFrame:
 
 def score_toxicity(
     documents: DataFrame, labels: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    positive_texts: int = POSITIVE_TEXTS, unlabelled_texts: int = UNLABELLED_TEXTS,
+    positive_texts: int = POSITIVE_TEXTS, unlabelled_texts: int = UNLABELLED_TEXTS, carry: Column | None = None,
 ) -> DataFrame:
     """Chance that each text is toxic, learned from the labelled rows where ``learn`` is true.
 
@@ -122,7 +122,8 @@ def score_toxicity(
     ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on), one row per row of ``documents``.
     Null texts and texts without words get the score of a text without any feature.  Without
     a confirmed text every score is 0.  An id labelled more than once takes its highest label;
-    null ids are scored and not learned from; other columns are ignored.
+    null ids are scored and not learned from; other columns are ignored.  A column to ``carry``
+    comes back as ``carried``, with the ``text``.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -155,9 +156,11 @@ def score_toxicity(
                 for n, text, found in _features(batch.column("text"), among):
                     scores.append(1 / (1 + np.exp(-np.clip(weights[-1] + np.bincount(text, weights[np.searchsorted(among, found)], n), -30, 30))))
             values = np.concatenate(scores) if prior else np.zeros(batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(values), pa.array((values >= 0.5).astype(np.int32))], ["id", "score", "predicted"])
+            found = {"id": batch.column("id"), "score": pa.array(values), "predicted": pa.array((values >= 0.5).astype(np.int32))}
+            yield pa.RecordBatch.from_pydict(passed_on(batch, found))
 
-    return texts.mapInArrow(score, "id long, score double, predicted int")
+    scored = texts if carry is None else documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), carry.alias("carried"))
+    return scored.mapInArrow(score, result_type("id long, score double, predicted int", scored))
 
 
 def document_toxicity(spark, sf_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -90,6 +92,19 @@ class Words:
         return np.concatenate([text, short]), np.concatenate([hashes, whole])
 
 
+def result_type(ddl: str, rows: DataFrame) -> StructType:
+    """Columns of an Arrow function's result; rows that carry a column give it back with their ``text``."""
+    schema = StructType.fromDDL(ddl)
+    return schema.add("text", "string").add(rows.schema["carried"]) if "carried" in rows.columns else schema
+
+
+def passed_on(rows: pa.RecordBatch | pa.Table, result: dict, text: pa.Array | None = None) -> dict:
+    """A result's columns, with those that the rows carry."""
+    if "carried" not in rows.schema.names:
+        return result
+    return result | {"text": rows.column("text") if text is None else text, "carried": rows.column("carried")}
+
+
 def text_buffers(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets of an array of texts; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
