@@ -19,6 +19,7 @@ from tabular_insights.session import ensure_checkpoint_dir
 TOPICS = 8
 _BINS = 512
 _UNIT = 65_535
+BROADCAST_ROWS = 100_000
 MARGINS = ("source", "lang", "topic")
 
 
@@ -189,6 +190,7 @@ def mix(documents: DataFrame, margins: tuple[str, ...] = MARGINS, tokens_col: st
     schema = ", ".join(f"cell_{m} {documents.schema[m].dataType.simpleString()}" for m in margins)
     rows = [(*(r[m] for m in margins), float(p)) for r, p in zip(cells, chances, strict=True)]
     table = spark.createDataFrame(rows, f"{schema}, probability double")
+    table = F.broadcast(table) if len(rows) <= BROADCAST_ROWS else table
     draw = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(1 << 40)) / F.lit(float(1 << 40))
     same = [F.col(m).eqNullSafe(F.col(f"cell_{m}")) for m in margins]
     return documents.join(table, same, "left").drop(*(f"cell_{m}" for m in margins)).withColumn("selected", draw < F.col("probability"))
