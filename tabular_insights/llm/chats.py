@@ -57,6 +57,8 @@ class RoleModel:
         total = sum(markers.values()) + rare
         self.markers = {name: np.log(x / total) for name, x in markers.items()}
         self.unknown = np.log(rare / total)
+        # Names that open turns rather than lines within them.
+        self.speakers = {name for name, x in markers.items() if name and x[1::2].sum() > x[::2].sum()}
         self.looks = np.log(looks / looks.sum(0))
         self.starts, self.moves = np.log(starts / starts.sum()), np.log(moves / moves.sum(1, keepdims=True))
 
@@ -76,12 +78,12 @@ class RoleModel:
 
 
 def turns(model: RoleModel, text: str | None) -> list[tuple[str, str]]:
-    """Role and text of each turn; markers at the start of turns are removed."""
+    """Role and text of each turn; markers that examples know as speakers are removed, all other text stays."""
     found: list[tuple[str, list[str]]] = []
     lines = (text or "").split("\n")
     for (role, opens), line in zip(model.decode(lines), lines, strict=True) if (text or "").strip() else ():
         if opens or not found or found[-1][0] != role:
-            found.append((role, [_MARKER.sub("", line, count=1) if opens else line]))
+            found.append((role, [_MARKER.sub("", line, count=1) if opens and marker(line) in model.speakers else line]))
         else:
             found[-1][1].append(line)
     return [(role, "\n".join(own).strip()) for role, own in found]
@@ -99,7 +101,9 @@ def format_chats(transcripts: DataFrame, examples: DataFrame, id_col: str = "id"
     strings) and ``opens`` (array of booleans, whether the line opens a turn); the first
     ``max_examples`` by hash are used.  Returns ``id``, ``roles`` and ``texts`` (arrays, one
     entry per turn) and ``chat``.  Null and blank transcripts have no turns; examples that are
-    null or whose arrays don't fit their lines are left out.  Other columns are ignored.
+    null or whose arrays don't fit their lines are left out.  Repeated rows and ids are parsed
+    each by itself, and long transcripts whole; of equally likely roles the first by name is
+    taken.  Other columns are ignored.
     """
     whole = examples.where((F.size("roles") == F.size(F.split("text", "\n"))) & (F.size("opens") == F.size("roles")) & ~F.exists("roles", F.isnull))
     rows = whole.select("text", "roles", "opens").orderBy(F.xxhash64("text"), "text").limit(max_examples).collect()

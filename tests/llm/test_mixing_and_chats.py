@@ -53,6 +53,32 @@ def test_roles_and_rendering():
     assert chats.render(found[:1]) == "<|user|>\none\n<|end|>\n"
 
 
+def test_text_before_a_colon_is_kept_unless_it_names_a_speaker():
+    model = chats.RoleModel([EXAMPLE] * 5)
+    assert chats.turns(model, "Recipe: eggs and milk\nAssistant: Note: fry them")[0][1] == "Recipe: eggs and milk"
+    assert chats.turns(model, "User: hi\nAssistant: Note: fry them")[1] == ("assistant", "Note: fry them")
+
+
+def test_roles_of_transcripts_outside_the_examples():
+    # Conversations between made-up speakers; a third of the turns have no marker.
+    rng = np.random.default_rng(8)
+
+    def transcript(number):
+        lines, roles, opens, expected = [], [], [], []
+        for turn in range(6):
+            role = ("user", "assistant")[turn % 2]
+            text = f"{'Could you tell me about' if turn % 2 == 0 else 'It is known for'} item {number}{'?' if turn % 2 == 0 else '.'}"
+            mark = "" if turn and rng.random() < 0.33 else ("Human: ", "Bot: ")[turn % 2]
+            lines, roles, opens, expected = [*lines, mark + text], [*roles, role], [*opens, True], [*expected, (role, text)]
+        return ("\n".join(lines), roles, opens), expected
+
+    model = chats.RoleModel([transcript(i)[0] for i in range(60)])
+    found = [(chats.turns(model, example[0]), expected) for example, expected in (transcript(i) for i in range(100, 200))]
+    assert sum(got == expected for got, expected in found) >= 95
+    for got, expected in found:
+        assert "".join(text for _, text in got).replace("\n", "") == "".join(text for _, text in expected)
+
+
 def test_odd_transcripts(spark):
     examples = spark.createDataFrame([EXAMPLE, (None, None, None), ("x", ["user", "user"], [True, True])], "text string, roles array<string>, opens array<boolean>")
     frame = spark.createDataFrame([(1, None), (2, " \n"), (None, "User: a"), (4, "Stranger: hm\n" * 300)], "id long, text string")
