@@ -50,7 +50,7 @@ def _levels(nodes: DataFrame, fanout: int, levels: int) -> DataFrame:
     """
     order = Window.partitionBy("group", "slice").orderBy("at")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    own = ["group", "slice", "at", "height"]
+    own = ["group", "slice", "at", "height", "row"]
     nodes = nodes.select(*own, "node", F.array().cast(_STEPS).alias("steps"))
     for level in range(levels):
         stride = fanout**level
@@ -74,19 +74,19 @@ def _levels(nodes: DataFrame, fanout: int, levels: int) -> DataFrame:
 def _fold(nodes: DataFrame, fanout: int, slice_levels: int) -> DataFrame:
     """Root of each group and proof of each of its nodes.
 
-    ``nodes`` has ``group``, ``place`` (from 0 without gaps), ``height`` and ``node``.  Returns
-    ``group``, ``place``, ``root`` and ``proof``.
+    ``nodes`` has ``group``, ``place`` (from 0 without gaps), ``height``, ``node`` and a ``row``
+    that stays with the node.  Returns ``group``, ``place``, ``row``, ``root`` and ``proof``.
     """
     slice_levels = min(slice_levels, nodes.agg(F.max("height")).first()[0] or 0)
     size = fanout**slice_levels
-    cut = nodes.select("group", F.floor(F.col("place") / size).alias("slice"), (F.col("place") % size).alias("at"), "height", "node").repartition("group", "slice")
+    cut = nodes.select("group", F.floor(F.col("place") / size).alias("slice"), (F.col("place") % size).alias("at"), "height", "row", "node").repartition("group", "slice")
     folded = _levels(cut, fanout, slice_levels).checkpoint()
-    tops = folded.where("at = 0").select("group", F.col("slice").alias("place"), F.greatest(F.col("height") - slice_levels, F.lit(0)).alias("height"), "node")
+    tops = folded.where("at = 0").select("group", F.col("slice").alias("place"), F.greatest(F.col("height") - slice_levels, F.lit(0)).alias("height"), F.lit(None).cast("int").alias("row"), "node")
     if tops.where("height > 0").isEmpty():
         above = tops.select("group", F.col("place").alias("slice"), F.col("node").alias("root"), F.array().cast(_STEPS).alias("rest"))
     else:
         above = _fold(tops, fanout, slice_levels).select("group", F.col("place").alias("slice"), "root", F.col("proof").alias("rest"))
-    return folded.join(above, ["group", "slice"]).select("group", (F.col("slice") * size + F.col("at")).alias("place"), "root", F.concat("steps", "rest").alias("proof"))
+    return folded.join(above, ["group", "slice"]).select("group", (F.col("slice") * size + F.col("at")).alias("place"), "row", "root", F.concat("steps", "rest").alias("proof"))
 
 
 def _height(count: Column, fanout: int) -> Column:
@@ -112,18 +112,17 @@ def merkle_manifest(rows: DataFrame, columns: Sequence[str], group: str = "lang"
         slice_levels += 1
     # A letter before the name keeps null apart from the empty name, and first.
     name = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
-    carried = F.struct(F.col(order).alias("order"), F.col(group).alias("name"), *[F.col(c) for c in carry])
+    carried = F.struct(F.col(order).alias("order"), F.col(group).alias("name"), F.struct(*[F.col(c) for c in carry] or [F.lit(0)]).alias("carried"))
     leaves = rows.select(name.alias("group"), F.col(order).alias("order"), row_digest(columns).alias("node"), carried.alias("row"))
     leaves = assign_sequence(leaves, [F.asc("group"), F.asc_nulls_first("order"), F.asc("node")], "number", 0)
     sizes = leaves.groupBy("group").agg(F.min("number").alias("start"), F.count(F.lit(1)).alias("count"))
-    placed = leaves.join(sizes, "group").select("group", (F.col("number") - F.col("start")).alias("place"), _height(F.col("count"), fanout).alias("height"), "node", "row")
+    placed = leaves.join(sizes, "group").select("group", (F.col("number") - F.col("start")).alias("place"), _height(F.col("count"), fanout).alias("height"), "node", F.struct("row", F.col("node").alias("leaf")).alias("row"))
     within = _fold(placed, fanout, slice_levels)
 
     groups = assign_sequence(within.where("place = 0").select(F.col("group").alias("name"), F.col("root").alias("node")), [F.asc("name")], "place", 0)
     total = groups.count()
-    tops = groups.select(F.lit("").alias("group"), "place", _height(F.lit(total), fanout).alias("height"), "node")
-    above = groups.select(F.col("name").alias("group"), "place").join(_fold(tops, fanout, slice_levels).drop("group"), "place").select(
-        "group", F.col("root").alias("top"), F.col("proof").alias("rest"))
-    return placed.join(within, ["group", "place"]).join(above, "group").select(
-        F.col("row.order").alias(order), F.col("row.name").alias(group), F.col("node").alias("leaf"), F.col("root").alias("subroot"), F.col("top").alias("root"),
-        F.concat("proof", "rest").alias("proof"), *[F.col("row")[c].alias(c) for c in carry])
+    tops = groups.select(F.lit("").alias("group"), "place", _height(F.lit(total), fanout).alias("height"), F.col("name").alias("row"), "node")
+    above = _fold(tops, fanout, slice_levels).select(F.col("row").alias("group"), F.col("root").alias("top"), F.col("proof").alias("rest"))
+    return within.join(above, "group").select(
+        F.col("row.row.order").alias(order), F.col("row.row.name").alias(group), "row.leaf", F.col("root").alias("subroot"), F.col("top").alias("root"),
+        F.concat("proof", "rest").alias("proof"), *[F.col("row.row.carried")[c].alias(c) for c in carry])
