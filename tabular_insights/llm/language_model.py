@@ -1,19 +1,23 @@
 """Log-probabilities of whole texts under a log-bilinear model learned from a corpus.
 
-The most frequent words are *head* words with vectors of their own; all others share one
-output and one context, and are told apart by their smoothed corpus counts.  A context is
-the last head word and whether rarer words followed it.  Counts of every context and output
-over all training texts are the model's sufficient statistics, so noise-contrastive
-estimation sees the whole corpus although the fit itself runs on one bounded matrix.
-Matrix products then give the normalised probability of every output in every context.
-
-All words are counted where blocks of texts meet hash fragments (see ``blocks``), so the
-counts may grow with the corpus without passing through one place.  A fragment has the whole
-count of each of its words, and the head is chosen from the most frequent of every fragment.
+Every word of the training texts has a vector of its own, so the model grows with the corpus.
+The probability of a token is that of its *output*, and for most words that of the word
+within it.  Outputs are the most frequent *head* words, the end of a text and all rarer
+words together.  A context is the last head word and whether rarer words followed it.  Counts
+of every context and output over all training texts are sufficient for noise-contrastive
+estimation of their vectors in one bounded matrix.
+
+Contexts with like vectors form classes.  The vectors of the rarer words are estimated against
+these classes, from the word's own occurrences and drawn noise.  Given the contexts, no word
+depends on another, so hash fragments of the vocabulary train theirs side by side (see
+``blocks``), and their sums normalise the words of each class exactly.  Words that training
+texts lack share one probability, estimated from the words seen once.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +31,9 @@ HEAD_WORDS = 500
 DIMENSIONS = 32
 NOISE_SAMPLES = 10
 STEPS = 300
+CLASSES = 64
+WORD_DIMENSIONS = 8
+WORDS_AT_ONCE = 20_000
 _END = np.uint64(0x5EED_0F_7E47)  # stands for the end of a text among the word hashes
 
 
@@ -113,7 +120,7 @@ def _ask_counts(fragments: int):
         _, codes, counts = _block_words(documents)
         cuts = b.cut(codes >> np.uint64(64 - b.CODE_BITS), fragments)
         return pa.table({
-            "fragment": pa.array(range(fragments), pa.int32()), "block": pa.array([documents["block"][0].as_py()] * fragments, pa.int32()),
+            "fragment": pa.array(range(fragments), pa.int32()),
             "codes": pa.array([b.packed(codes[s]) for s in cuts], pa.binary()), "counts": pa.array([b.packed(counts[s].astype(np.uint32)) for s in cuts], pa.binary()),
         })
 
@@ -122,44 +129,155 @@ def _ask_counts(fragments: int):
 
 def _total_counts(head_words: int):
     def total(asked: pa.Table) -> pa.Table:
-        """Corpus counts of the words that each block asks for, the fragment's own totals and its most frequent words."""
-        codes, counts = b.unpacked(asked["codes"], np.uint64), b.unpacked(asked["counts"], np.uint32)
-        every, inverse = np.unique(np.concatenate(codes), return_inverse=True)
-        totals = np.bincount(inverse, np.concatenate(counts), minlength=len(every)).astype(np.int64)
-        each = np.split(totals[inverse], np.cumsum([len(x) for x in codes])[:-1])
+        """A fragment's tokens, distinct words and most frequent words in training texts."""
+        every, inverse = np.unique(np.concatenate(b.unpacked(asked["codes"], np.uint64)), return_inverse=True)
+        totals = np.bincount(inverse, np.concatenate(b.unpacked(asked["counts"], np.uint32)), minlength=len(every)).astype(np.int64)
         seen = np.flatnonzero((totals > 0) & (every != _END))
         top = seen[np.lexsort((every[seen].view(np.int64), -totals[seen]))[:head_words]]
-        once = lambda values: pa.array([values, *[None] * (len(asked) - 1)], pa.list_(pa.int64()))
+        whole = {"tokens": totals.sum(), "distinct": (totals > 0).sum()}
+        return pa.table({**{k: pa.array([int(v)], pa.int64()) for k, v in whole.items()}, "word": pa.array([every[top].view(np.int64)], pa.list_(pa.int64())), "n": pa.array([totals[top]], pa.list_(pa.int64()))})
+
+    return total
+
+
+@dataclass
+class ContextClasses:
+    """Contexts with like vectors: the class of each context, and each class's vector and rarer words."""
+
+    of: np.ndarray
+    vectors: np.ndarray  # a constant first, then coordinates of mean 0 and variance 1
+    rare: np.ndarray  # rarer words that follow in training texts
+
+    @property
+    def share(self) -> np.ndarray:
+        return (self.rare + 1) / (self.rare + 1).sum()
+
+
+def context_classes(counts: np.ndarray, table: np.ndarray, classes: int = CLASSES, dimensions: int = WORD_DIMENSIONS) -> ContextClasses:
+    """Group contexts by what they make likely.
+
+    The centred log-probabilities of a log-bilinear model span its context vectors; their
+    leading directions, weighted by how often contexts and outputs occur, stand for them.
+    """
+    weight = np.sqrt(counts[:, -2] + 1.0)
+    outputs = np.sqrt((counts.sum(0) + 1) / (counts.sum() + counts.shape[1]))
+    centred = (table - np.average(table, 0, weight**2)) * outputs
+    left, sizes, _ = np.linalg.svd(centred * weight[:, None], full_matrices=False)
+    vectors = (left * sizes)[:, :dimensions] / weight[:, None]
+    centres = vectors[np.argsort(-weight, kind="stable")[:classes]]
+    for _ in range(20):
+        of = ((vectors[:, None] - centres) ** 2).sum(2).argmin(1)
+        mass = np.bincount(of, weight**2, minlength=len(centres))
+        sums = np.stack([np.bincount(of, weight**2 * x, minlength=len(centres)) for x in vectors.T], 1)
+        centres = np.where(mass[:, None] > 0, sums / np.maximum(mass, 1e-9)[:, None], centres)
+    found = ContextClasses(of, centres, np.bincount(of, counts[:, -2], minlength=len(centres)))
+    centres = centres - found.share @ centres
+    spread = np.sqrt(found.share @ centres**2)
+    found.vectors = np.column_stack([np.ones(len(centres)), centres / np.where(spread > 1e-9, spread, 1)])
+    return found
+
+
+def word_vectors(seen: np.ndarray, classes: ContextClasses, noise: int = NOISE_SAMPLES, seed: int = 11) -> np.ndarray:
+    """Vectors of words from how often each (row) occurs in each class of contexts (column).
+
+    ``noise`` contexts are drawn for each occurrence.  A word's vector tells its occurrences
+    from the drawn ones; a normal prior keeps words with few occurrences near their overall
+    frequency.  Newton steps solve this for all words at once.
+    """
+    x = classes.vectors
+    drawn = np.random.default_rng(seed).multinomial(noise * seen.sum(1), classes.share)
+    found, squares = np.zeros((len(seen), x.shape[1])), (x[:, :, None] * x[:, None]).reshape(len(x), -1)
+    for _ in range(8):
+        real = 1 / (1 + noise * np.exp(-np.clip(found @ x.T, -30, 30)))
+        slope = (seen * (1 - real) - drawn * real) @ x - found
+        curve = ((seen + drawn) * real * (1 - real)) @ squares
+        step = np.linalg.solve(curve.reshape(-1, x.shape[1], x.shape[1]) + np.eye(x.shape[1]), slope[:, :, None])[:, :, 0]
+        found += step / np.maximum(1, np.abs(step).max(1, initial=0, keepdims=True))
+    return found
+
+
+def _ask_vectors(head: np.ndarray, classes: ContextClasses, fragments: int):
+    """Send a block's words to their fragments, with the classes of contexts in which training texts have them."""
+    width = len(classes.rare)
+
+    def ask(documents: pa.Table) -> pa.Table:
+        parts, codes, counts = _block_words(documents)
+        learn, pairs = documents["learn"].to_numpy(), [np.zeros(0, np.int64)]
+        for part in parts:
+            output, context, _ = _outputs(part, head)
+            place = np.arange(len(part.hashes)) + part.text_of
+            chosen = (output[place] == len(head)) & learn[part.rows][part.text_of]
+            pairs.append(np.searchsorted(codes, part.hashes[chosen]) * width + classes.of[context[place][chosen]])
+        pairs, n = np.unique(np.concatenate(pairs), return_counts=True)
+        cuts = b.cut(codes >> np.uint64(64 - b.CODE_BITS), fragments)
+        own = [slice(*np.searchsorted(pairs, [s.start * width, s.stop * width])) for s in cuts]
+        columns = {
+            "codes": [codes[s] for s in cuts], "counts": [counts[s].astype(np.uint32) for s in cuts],
+            "pairs": [(pairs[o] - s.start * width).astype(np.uint32) for s, o in zip(cuts, own, strict=True)], "n": [n[o].astype(np.uint32) for o in own],
+        }
+        keys = {"fragment": pa.array(range(fragments), pa.int32()), "block": pa.array([documents["block"][0].as_py()] * fragments, pa.int32())}
+        return pa.table(keys | {k: pa.array([b.packed(x) for x in v], pa.binary()) for k, v in columns.items()})
+
+    return ask
+
+
+def _train_words(classes: ContextClasses):
+    """In one fragment: train the vectors of its words and tell each block those that it asks for."""
+    width = len(classes.rare)
+
+    def train(asked: pa.Table) -> pa.Table:
+        codes = b.unpacked(asked["codes"], np.uint64)
+        every, inverse = np.unique(np.concatenate(codes), return_inverse=True)
+        ends = np.cumsum([len(x) for x in codes])[:-1]
+        totals = np.bincount(inverse, np.concatenate(b.unpacked(asked["counts"], np.uint32)), minlength=len(every)).astype(np.int64)
+        pairs = np.concatenate([own[p // width] * width + p % width for own, p in zip(np.split(inverse, ends), b.unpacked(asked["pairs"], np.uint32), strict=True)])
+        order = np.argsort(pairs, kind="stable")
+        pairs, n = pairs[order], np.concatenate(b.unpacked(asked["n"], np.uint32))[order]
+        vectors = np.zeros((len(every), classes.vectors.shape[1]), np.float16)
+        sums, once = np.zeros(width), np.zeros(width)
+        for start in range(0, len(every), WORDS_AT_ONCE):
+            rows = min(WORDS_AT_ONCE, len(every) - start)
+            own = slice(*np.searchsorted(pairs, [start * width, (start + rows) * width]))
+            seen = np.bincount(pairs[own] - start * width, n[own], minlength=rows * width).astype(np.int64).reshape(rows, width)
+            known = np.flatnonzero(seen.any(1))
+            vectors[start + known] = word_vectors(seen[known], classes)
+            weights = np.exp(vectors[start + known].astype(float) @ classes.vectors.T)
+            sums += seen[known].sum(1) @ weights
+            once += seen[seen.sum(1) == 1].sum(0)
+        alone = lambda values: pa.array([values, *[None] * (len(asked) - 1)], pa.list_(pa.float64()))
         return pa.table({
-            "block": asked["block"], "fragment": asked["fragment"], "counts": pa.array([b.packed(x) for x in each], pa.binary()),
-            "tokens": pa.array([int(totals.sum())] * len(asked), pa.int64()), "distinct": pa.array([int((totals > 0).sum())] * len(asked), pa.int64()),
-            "word": once(every[top].view(np.int64)), "n": once(totals[top]),
+            "block": asked["block"], "fragment": asked["fragment"], "counts": pa.array([b.packed(x) for x in np.split(totals[inverse], ends)], pa.binary()),
+            "vectors": pa.array([b.packed(vectors[x]) for x in np.split(inverse, ends)], pa.binary()), "sums": alone(sums), "once": alone(once),
         })
 
-    return total
+    return train
 
 
-def _score(head: np.ndarray, head_counts: np.ndarray, table: np.ndarray):
-    size = len(head)
+def _score(head: np.ndarray, table: np.ndarray, classes: ContextClasses, sums: np.ndarray, once: np.ndarray, tokens: int, distinct: int):
+    # Words seen once tell how often a rarer word is new in each class of contexts.
+    new = (once + 1) / (classes.rare + 2)
+    known = np.log10(1 - new) - np.log10(np.maximum(sums, 1e-300))
 
     def score(documents: pa.Table, told: pa.Table) -> pa.Table:
         parts, codes, _ = _block_words(documents)
         told = told.sort_by("fragment")
         counts = np.concatenate(b.unpacked(told["counts"], np.int64))
-        tokens, distinct = sum(told["tokens"].to_pylist()), sum(told["distinct"].to_pylist())
+        vectors = np.concatenate(b.unpacked(told["vectors"], np.float16)).reshape(len(codes), -1)
         end = counts[np.searchsorted(codes, _END)]
-        rare_total = tokens - end - head_counts.sum() + (distinct - (end > 0) - (head_counts > 0).sum()) + 1
         columns = {k: [np.zeros(0)] for k in ("n_tokens", "n_known", "base_score", "score")}
         for part in parts:
-            n, text, own = len(part.first) - 1, part.text_of, counts[np.searchsorted(codes, part.hashes)]
-            logs = np.log10(own + 1)
+            n, text, word = len(part.first) - 1, part.text_of, np.searchsorted(codes, part.hashes)
+            own = counts[word]
             add = lambda values, of=text, n=n: np.bincount(of, values, minlength=n)
             columns["n_tokens"].append(part.counts + 1)
             columns["n_known"].append(add(own > 0) + (end > 0))
-            columns["base_score"].append(add(logs) + np.log10(end + 1) - (part.counts + 1) * np.log10(tokens + distinct + 1))
+            columns["base_score"].append(add(np.log10(own + 1)) + np.log10(end + 1) - (part.counts + 1) * np.log10(tokens + distinct + 1))
             output, context, owner = _outputs(part, head)
-            rare = output[np.arange(len(text)) + text] == size
-            columns["score"].append(add(table[context, output], owner) + add(np.where(rare, logs - np.log10(rare_total), 0)))
+            place = np.arange(len(text)) + text
+            group = classes.of[context[place]]
+            fit = (vectors[word] * classes.vectors[group]).sum(1) / np.log(10)
+            within = np.where(own > 0, np.log10(np.maximum(own, 1)) + fit + known[group], np.log10(new[group]))
+            columns["score"].append(add(table[context, output], owner) + add(np.where(output[place] == len(head), within, 0)))
         whole = {k: np.concatenate(v) for k, v in columns.items()}
         return pa.table({
             "id": documents["id"], "n_tokens": pa.array(whole["n_tokens"].astype(np.int64)), "n_known": pa.array(whole["n_known"].astype(np.int64)),
@@ -175,7 +293,7 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
     Texts are lower-cased (A-Z) and split at ASCII blanks; an end token closes each text.
     Returns per input row ``id``, ``n_tokens``, ``n_known`` (tokens that occur in training
     texts), ``train_tokens``, ``base_score`` (add-one unigram model) and ``score``.  Both
-    models give one share to all words that training texts lack.  Null texts count as empty.
+    models treat all words that training texts lack as one.  Null texts count as empty.
     Without training rows every word is unknown.  Repeated rows are scored, and learned from,
     each time; other columns are ignored; an empty table gives an empty result.
     """
@@ -184,9 +302,10 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
     size = b.text_bytes(texts, "text")
     blocks, fragments = b.pieces(size, b.BLOCK_BYTES), min(b.pieces(size, b.FRAGMENT_BYTES), 1 << 16)
     dealt = texts.withColumn("block", b.block_of(F.col("id"), blocks)).groupBy("block")
-    counted = dealt.applyInArrow(_ask_counts(fragments), "fragment int, block int, codes binary, counts binary").groupBy("fragment")
-    told = counted.applyInArrow(_total_counts(head_words), "block int, fragment int, counts binary, tokens long, distinct long, word array<long>, n array<long>").checkpoint()
-    frequent = told.select(F.inline(F.arrays_zip("word", "n"))).orderBy(F.desc("n"), "word").limit(head_words)
+    counted = dealt.applyInArrow(_ask_counts(fragments), "fragment int, codes binary, counts binary").groupBy("fragment")
+    counted = counted.applyInArrow(_total_counts(head_words), "tokens long, distinct long, word array<long>, n array<long>").checkpoint()
+    tokens, distinct = (x or 0 for x in counted.agg(F.sum("tokens"), F.sum("distinct")).first())
+    frequent = counted.select(F.inline(F.arrays_zip("word", "n"))).orderBy(F.desc("n"), "word").limit(head_words)
     head = np.sort(np.array([r.word for r in frequent.collect()], np.int64).view(np.uint64))
 
     training = texts.where("learn").select("text")
@@ -194,8 +313,13 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
     shape = (2 * (len(head) + 1), len(head) + 2)
     contexts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in rows]).reshape(shape) if rows else np.zeros(shape, np.int64)
     table = _fit(contexts, dimensions, NOISE_SAMPLES, STEPS)
+    classes = context_classes(contexts, table)
+    asked = dealt.applyInArrow(_ask_vectors(head, classes, fragments), "fragment int, block int, codes binary, counts binary, pairs binary, n binary")
+    told = asked.groupBy("fragment").applyInArrow(_train_words(classes), "block int, fragment int, counts binary, vectors binary, sums array<double>, once array<double>").checkpoint()
+    sums = told.select(F.posexplode(F.arrays_zip("sums", "once")).alias("at", "one")).groupBy("at").agg(F.sum("one.sums").alias("sums"), F.sum("one.once").alias("once")).orderBy("at").collect()
+    whole = [np.array([r[c] for r in sums]) if sums else np.zeros(len(classes.rare)) for c in ("sums", "once")]
     result = "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return dealt.cogroup(told.drop("word", "n").groupBy("block")).applyInArrow(_score(head, contexts.sum(0)[: len(head)], table), result)
+    return dealt.cogroup(told.drop("sums", "once").groupBy("block")).applyInArrow(_score(head, table, classes, *whole, tokens, distinct), result)
 
 
 def document_scores(spark, sf_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def test_base_score_is_exact_and_the_model_is_better_on_held_out_texts(spark, sf
         assert r.n_known == sum(counts[t] > 0 for t in own)
         assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (n + v + 1)) for t in own))
     out = [r for r in rows if r.held_out]
-    assert sum(r.score for r in out) > 0.97 * sum(r.base_score for r in out)
+    assert sum(r.score for r in out) > 0.9 * sum(r.base_score for r in out)
 
 
 def test_probabilities_sum_to_one(spark):
@@ -44,6 +44,23 @@ def test_probabilities_sum_to_one(spark):
     assert table[0].argmax() == 0 and table[1].argmax() == 2
 
 
+def test_all_words_and_the_unknown_one_share_the_whole_probability(spark):
+    # Invented texts.  Without head words every token but the first has the same context.
+    learnt = ["a b a c d", "a b", "b c a a", None]
+    asked = ["", *(x + w for x in ("", "a ") for w in ("a", "b", "c", "d", "new"))]
+    frame = spark.createDataFrame([(i, t, i < len(learnt)) for i, t in enumerate(learnt + asked)], "doc_id long, text string, learn boolean")
+    got = {r.id - len(learnt): 10**r.score for r in lm.score_texts(frame, F.col("learn"), head_words=0, dimensions=4).collect()}
+    end = 1 - sum(got[i] for i in range(6, 11)) / got[1]
+    assert sum(got[i] for i in range(1, 6)) == pytest.approx((1 - got[0]) * end)
+
+
+def test_words_of_one_class_of_contexts_are_likelier_there():
+    classes = lm.ContextClasses(np.arange(2), np.array([[1.0, -1.0], [1.0, 1.0]]), np.array([500, 500]))
+    one, other, both, rare = lm.word_vectors(np.array([[200, 0], [0, 200], [100, 100], [1, 0]]), classes) @ classes.vectors.T
+    assert one[0] - one[1] > 3 and other[1] - other[0] > 3 and abs(both[0] - both[1]) < 0.5
+    assert 0 < rare[0] - rare[1] < one[0] - one[1]
+
+
 def test_the_head_holds_the_words_most_frequent_overall(spark):
     # Invented texts; "all" is rare in each of them, but the most frequent word of the eight together.
     own = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda k: F.concat(F.lit("w"), "id", F.lit("x"), k)), " ")
