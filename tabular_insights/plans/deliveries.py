@@ -60,11 +60,11 @@ def read_deliveries(lines: DataFrame) -> DataFrame:
     return split.select("line_id", "file_name", "line_no", "line", table.alias("table_name"), "fields", reason.alias("reason"))
 
 
-def delivered_rows(read: DataFrame, begins: str) -> DataFrame:
-    """Typed rows of one staging table, with ``line_id``; repeated lines each count."""
+def delivered_rows(read: DataFrame, begins: str, *keep: str) -> DataFrame:
+    """Typed rows of one staging table, with ``line_id`` and the columns to ``keep``; repeated lines each count."""
     table, columns = DELIVERED[begins]
     fits = read.where((F.col("table_name") == table) & F.col("reason").isNull())
-    return fits.select("line_id", *[_field(number, kind).alias(column) for number, (column, kind) in enumerate(columns.items())])
+    return fits.select("line_id", *keep, *[_field(number, kind).alias(column) for number, (column, kind) in enumerate(columns.items())])
 
 
 def rejected_lines(read: DataFrame) -> DataFrame:

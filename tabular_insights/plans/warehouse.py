@@ -231,13 +231,18 @@ def fact_rows(stg_orders: DataFrame, customer_dim: DataFrame, product_dim: DataF
         F.coalesce("customer_key", F.lit(-1).cast("long")).alias("customer_key"),
         F.coalesce("product_key", F.lit(-1).cast("long")).alias("product_key"),
         "sales", "quantity", "discount", "profit", "order_status", "order_date",
+        F.when(F.col("customer_key").isNull(), F.col("customer_id")).alias("unknown_customer_id"),
+        F.when(F.col("product_key").isNull(), F.col("product_id")).alias("unknown_product_id"),
     )
 
 
-def sales_fact(stg_orders: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
-    """The fact with a consecutive ``order_key``."""
-    keyed = assign_sequence(fact_rows(stg_orders, customer_dim, product_dim), None, "order_key")
-    return keyed.select("order_key", *FACT_COLUMNS)
+def sales_fact(stg_orders: DataFrame, customer_dim: DataFrame, product_dim: DataFrame, *keep: str) -> DataFrame:
+    """The fact with a consecutive ``order_key``.
+
+    ``keep`` may name ``unknown_customer_id`` and ``unknown_product_id``: the ids behind keys of -1.
+    """
+    keyed = assign_sequence(fact_rows(stg_orders, customer_dim, product_dim).select(*FACT_COLUMNS, *keep), None, "order_key")
+    return keyed.select("order_key", *FACT_COLUMNS, *keep)
 
 
 @dataclass
@@ -508,7 +513,7 @@ def sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Whole loads
 # --------------------------------------------------------------------------
 
-def _write_star(spark: SparkSession, tables_dir: str, lake: str, register: bool = True) -> dict[str, DataFrame]:
+def write_star(spark: SparkSession, tables_dir: str, lake: str, register: bool = True) -> dict[str, DataFrame]:
     """Stage, quarantine, build and write every warehouse table; return scans of them.
 
     With ``register`` the tables also appear in the session catalog under the
@@ -529,7 +534,7 @@ def _write_star(spark: SparkSession, tables_dir: str, lake: str, register: bool
     out["date_dim"] = replace_table(date_dimension(out["stg_orders"]),
                                     table_path(lake, "warehouse", "date_dim"))
     out["sales_fact"] = replace_table(
-        sales_fact(out["stg_orders"], out["customer_dim"], out["product_dim"]),
+        sales_fact(out["stg_orders"], out["customer_dim"], out["product_dim"], "unknown_customer_id", "unknown_product_id"),
         table_path(lake, "warehouse", "sales_fact"),
     )
     raw = {n: read_table(spark, tables_dir, n) for n in staged}
@@ -555,7 +560,7 @@ def build_star_schema(spark: SparkSession, tables_dir: str, lake: str | None = N
     Every table is replaced, so a rerun on the same inputs gives the same
     counts.  Returns the row count of each written table.
     """
-    written = _write_star(spark, tables_dir, lake_dir(spark, lake))
+    written = write_star(spark, tables_dir, lake_dir(spark, lake))
     names = ["customer_dim", "product_dim", "date_dim", "sales_fact", "rejected_rows"]
     return _counts(spark, "table_name", {n: written[n] for n in names})
 
@@ -563,7 +568,7 @@ def build_star_schema(spark: SparkSession, tables_dir: str, lake: str | None = N
 def warehouse_reports(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Build the star once, then write the six reports as tables; returns their sizes."""
     lake = lake_dir(spark, lake)
-    written = _write_star(spark, tables_dir, lake)
+    written = write_star(spark, tables_dir, lake)
     star = Star(written["customer_dim"].persist(), written["product_dim"].persist(), written["sales_fact"])
     rollup = fact_rollup(star.fact).persist()
     reports = {}
