@@ -115,16 +115,17 @@ def _block_words(documents: pa.Table) -> tuple[list[Words], np.ndarray, np.ndarr
     return parts, codes, counts
 
 
-def _ask_counts(fragments: int):
-    def ask(documents: pa.Table) -> pa.Table:
-        _, codes, counts = _block_words(documents)
-        cuts = b.cut(codes >> np.uint64(64 - b.CODE_BITS), fragments)
-        return pa.table({
-            "fragment": pa.array(range(fragments), pa.int32()),
-            "codes": pa.array([b.packed(codes[s]) for s in cuts], pa.binary()), "counts": pa.array([b.packed(counts[s].astype(np.uint32)) for s in cuts], pa.binary()),
-        })
+def _send_counts(fragments: int):
+    """Count the words of each batch where it is read and send the counts to their fragments."""
 
-    return ask
+    def send(batches):
+        for batch in batches:
+            _, codes, counts = _block_words(pa.Table.from_batches([batch]))
+            cuts = b.cut(codes >> np.uint64(64 - b.CODE_BITS), fragments)
+            columns = [[b.packed(codes[s]) for s in cuts], [b.packed(counts[s].astype(np.uint32)) for s in cuts]]
+            yield pa.RecordBatch.from_arrays([pa.array(range(fragments), pa.int32()), *(pa.array(x, pa.binary()) for x in columns)], ["fragment", "codes", "counts"])
+
+    return send
 
 
 def _total_counts(head_words: int):
@@ -213,7 +214,8 @@ def _ask_vectors(head: np.ndarray, classes: ContextClasses, fragments: int):
         own = [slice(*np.searchsorted(pairs, [s.start * width, s.stop * width])) for s in cuts]
         columns = {
             "codes": [codes[s] for s in cuts], "counts": [counts[s].astype(np.uint32) for s in cuts],
-            "pairs": [(pairs[o] - s.start * width).astype(np.uint32) for s, o in zip(cuts, own, strict=True)], "n": [n[o].astype(np.uint32) for o in own],
+            # Sorted, so that their small differences compress well.
+            "pairs": [np.diff(pairs[o] - s.start * width, prepend=0).astype(np.uint32) for s, o in zip(cuts, own, strict=True)], "n": [n[o].astype(np.uint32) for o in own],
         }
         keys = {"fragment": pa.array(range(fragments), pa.int32()), "block": pa.array([documents["block"][0].as_py()] * fragments, pa.int32())}
         return pa.table(keys | {k: pa.array([b.packed(x) for x in v], pa.binary()) for k, v in columns.items()})
@@ -230,7 +232,8 @@ def _train_words(classes: ContextClasses):
         every, inverse = np.unique(np.concatenate(codes), return_inverse=True)
         ends = np.cumsum([len(x) for x in codes])[:-1]
         totals = np.bincount(inverse, np.concatenate(b.unpacked(asked["counts"], np.uint32)), minlength=len(every)).astype(np.int64)
-        pairs = np.concatenate([own[p // width] * width + p % width for own, p in zip(np.split(inverse, ends), b.unpacked(asked["pairs"], np.uint32), strict=True)])
+        asks = [np.cumsum(steps, dtype=np.int64) for steps in b.unpacked(asked["pairs"], np.uint32)]
+        pairs = np.concatenate([own[p // width] * width + p % width for own, p in zip(np.split(inverse, ends), asks, strict=True)])
         order = np.argsort(pairs, kind="stable")
         pairs, n = pairs[order], np.concatenate(b.unpacked(asked["n"], np.uint32))[order]
         vectors = np.zeros((len(every), classes.vectors.shape[1]), np.float16)
@@ -302,14 +305,14 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
     size = b.text_bytes(texts, "text")
     blocks, fragments = b.pieces(size, b.BLOCK_BYTES), min(b.pieces(size, b.FRAGMENT_BYTES), 1 << 16)
     dealt = texts.withColumn("block", b.block_of(F.col("id"), blocks)).groupBy("block")
-    counted = dealt.applyInArrow(_ask_counts(fragments), "fragment int, codes binary, counts binary").groupBy("fragment")
+    training = texts.where("learn")
+    counted = training.select("text", "learn").mapInArrow(_send_counts(fragments), "fragment int, codes binary, counts binary").groupBy("fragment")
     counted = counted.applyInArrow(_total_counts(head_words), "tokens long, distinct long, word array<long>, n array<long>").checkpoint()
     tokens, distinct = (x or 0 for x in counted.agg(F.sum("tokens"), F.sum("distinct")).first())
     frequent = counted.select(F.inline(F.arrays_zip("word", "n"))).orderBy(F.desc("n"), "word").limit(head_words)
     head = np.sort(np.array([r.word for r in frequent.collect()], np.int64).view(np.uint64))
 
-    training = texts.where("learn").select("text")
-    rows = training.mapInArrow(_count_contexts(head, 8), "slice int, counts binary").groupBy("slice").applyInArrow(_add, "slice int, counts binary").orderBy("slice").collect()
+    rows = training.select("text").mapInArrow(_count_contexts(head, 8), "slice int, counts binary").groupBy("slice").applyInArrow(_add, "slice int, counts binary").orderBy("slice").collect()
     shape = (2 * (len(head) + 1), len(head) + 2)
     contexts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in rows]).reshape(shape) if rows else np.zeros(shape, np.int64)
     table = _fit(contexts, dimensions, NOISE_SAMPLES, STEPS)
