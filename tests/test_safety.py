@@ -43,6 +43,15 @@ def test_a_replaced_feed_gives_its_new_rows(spark, sf001, tmp_path):
         assert medallion.ingest_sales_bronze(spark, str(tmp_path)).count() == expected, number
 
 
+def test_tables_are_written_to_a_cluster_s_mounted_warehouse(spark, tmp_path, monkeypatch):
+    """A file: address can name a mounted folder that all machines share."""
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    assert spark.conf.get("spark.sql.warehouse.dir").startswith("file:")
+    days = spark.createDataFrame([("2020-01-02", "2020-01-05"), ("2020-01-02", None), ("2020-01-02", None)], "order_date string, ship_date string")
+    days.select(*[F.to_date(c).alias(c) for c in days.columns]).write.parquet(f"{tmp_path}/stg_orders.parquet")
+    assert warehouse.build_date_dimension(spark, str(tmp_path)).count() == 2
+
+
 def test_no_number_where_none_is_defined(spark):
     rows = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, None)], "a double, b double")
     assert correlations(rows, ["a", "b"]).first()["r"] is None
