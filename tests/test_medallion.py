@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,3 +218,22 @@ def test_customer_versions_across_chunks(spark):
     assert [(r.cust_id, r.version, r.shipping_address, r.lines) for r in whole] == [
         ("7", 1, "a", 3), ("7", 2, "b", 2), ("7", 3, "a", 3), ("7", 4, "c", 4), ("7", 5, "d", 1), ("8", 1, None, 1)]
     assert [r.valid_to is None for r in whole] == [False] * 4 + [True, True]
+
+
+def test_fills_deal_out_only_what_they_fill(spark):
+    from tabular_insights.operators.cleaning import fill_within_groups
+
+    rows = [(1, "a", "x", None, "n1"), (2, "a", "x", 5, "n2"), (3, None, "x", None, "n3"), (4, "a", "y", None, "n4"), (5, None, None, None, "n5")]
+    df = spark.createDataFrame(rows, "id long, k string, g string, v int, note string").withColumn("w", F.when(F.col("id") == 1, "w1"))
+    found = fill_within_groups(df, {"k": ["v"], "g": ["w"]}, "id", chunk_rows=2)
+    assert sorted((r.id, r.v, r.w, r.note) for r in found.collect()) == [
+        (1, 5, "w1", "n1"), (2, 5, "w1", "n2"), (3, None, "w1", "n3"), (4, 5, None, "n4"), (5, None, None, "n5")]
+
+
+def test_a_fill_shuffles_no_other_columns_by_group(spark, capsys):
+    from tabular_insights.operators.cleaning import fill_within_group
+
+    df = spark.range(9).selectExpr("id", "id % 2 as k", "if(id % 3 = 0, null, id) as v", "uuid() as note")
+    fill_within_group(df, ["v"], "k", "id").explain("formatted")
+    dealt = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(k#", capsys.readouterr().out)
+    assert dealt and not any("note" in columns for columns in dealt)
