@@ -237,3 +237,9 @@ def test_a_fill_shuffles_no_other_columns_by_group(spark, capsys):
     fill_within_group(df, ["v"], "k", "id").explain("formatted")
     dealt = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(k#", capsys.readouterr().out)
     assert dealt and not any("note" in columns for columns in dealt)
+
+
+def test_repeated_lines_land_once_whatever_their_file(spark):
+    files = [("a", 1), ("a", 1), ("a", 2), ("b", 1), ("b", 2), (None, 1), (None, 1), ("c", None), ("c", None)]
+    rows = m.new_landing_rows(spark.createDataFrame(files, "landing_file string, line_no int"))
+    assert sorted(map(str, map(tuple, rows.collect()))) == sorted(map(str, set(files)))
