@@ -26,6 +26,8 @@ from tabular_insights.session import ensure_checkpoint_dir
 LENGTH = 2048
 END = 1
 RANKED = 50_000
+# Texts that a task encodes together: their words share calls, and their ids are in memory at once.
+TEXTS_AT_ONCE = 4000
 # Words whose letters stay single letters when the tokenizer lower-cases and composes them.
 _PLAIN = re.compile("[a-zà-öø-ÿ]+")
 
@@ -96,7 +98,7 @@ def _cut(tokenizer_json: str, length: int, end: int):
         closing = np.zeros(max(vocabulary.values()) + 1, bool)
         closing[[i for x, i in vocabulary.items() if x.endswith("</w>")]] = True
         special = re.compile("|".join(re.escape(x.content) for x in tokenizer.get_added_tokens_decoder().values()) or "(?!)", re.IGNORECASE)
-        for batch in batches:
+        for batch in (whole.slice(k, TEXTS_AT_ONCE) for whole in batches for k in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             rows = []
             for row, ids in enumerate(token_ids(batch.column("text"), tokenizer, closing, special)):
                 ids = np.append(ids, np.uint32(end)).astype("<u4")
