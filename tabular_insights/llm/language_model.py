@@ -247,23 +247,24 @@ def _train_words(classes: ContextClasses):
             weights = np.exp(vectors[start + known].astype(float) @ classes.vectors.T)
             sums += seen[known].sum(1) @ weights
             once += seen[seen.sum(1) == 1].sum(0)
-        alone = lambda values: pa.array([values, *[None] * (len(asked) - 1)], pa.list_(pa.float64()))
         return pa.table({
             "block": asked["block"], "fragment": asked["fragment"], "counts": pa.array([b.packed(x) for x in np.split(totals[inverse], ends)], pa.binary()),
-            "vectors": pa.array([b.packed(vectors[x]) for x in np.split(inverse, ends)], pa.binary()), "sums": alone(sums), "once": alone(once),
+            "vectors": pa.array([b.packed(vectors[x]) for x in np.split(inverse, ends)], pa.binary()),
+            # Every block gets every fragment's sums and adds them up itself, so that nothing has to be stored for it.
+            "sums": pa.array([b.packed(np.stack([sums, once]))] * len(asked), pa.binary()),
         })
 
     return train
 
 
-def _score(head: np.ndarray, table: np.ndarray, classes: ContextClasses, sums: np.ndarray, once: np.ndarray, tokens: int, distinct: int):
-    # Words seen once tell how often a rarer word is new in each class of contexts.
-    new = (once + 1) / (classes.rare + 2)
-    known = np.log10(1 - new) - np.log10(np.maximum(sums, 1e-300))
-
+def _score(head: np.ndarray, table: np.ndarray, classes: ContextClasses, tokens: int, distinct: int):
     def score(documents: pa.Table, told: pa.Table) -> pa.Table:
         parts, codes, _ = _block_words(documents)
         told = told.sort_by("fragment")
+        sums, once = sum(b.unpacked(told["sums"], np.float64)).reshape(2, -1)
+        # Words seen once tell how often a rarer word is new in each class of contexts.
+        new = (once + 1) / (classes.rare + 2)
+        known = np.log10(1 - new) - np.log10(np.maximum(sums, 1e-300))
         counts = np.concatenate(b.unpacked(told["counts"], np.int64))
         vectors = np.concatenate(b.unpacked(told["vectors"], np.float16)).reshape(len(codes), -1)
         end = counts[np.searchsorted(codes, _END)]
@@ -318,11 +319,10 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
     table = _fit(contexts, dimensions, NOISE_SAMPLES, STEPS)
     classes = context_classes(contexts, table)
     asked = dealt.applyInArrow(_ask_vectors(head, classes, fragments), "fragment int, block int, codes binary, counts binary, pairs binary, n binary")
-    told = asked.groupBy("fragment").applyInArrow(_train_words(classes), "block int, fragment int, counts binary, vectors binary, sums array<double>, once array<double>").checkpoint()
-    sums = told.select(F.posexplode(F.arrays_zip("sums", "once")).alias("at", "one")).groupBy("at").agg(F.sum("one.sums").alias("sums"), F.sum("one.once").alias("once")).orderBy("at").collect()
-    whole = [np.array([r[c] for r in sums]) if sums else np.zeros(len(classes.rare)) for c in ("sums", "once")]
+    told = asked.groupBy("fragment").applyInArrow(_train_words(classes), "block int, fragment int, counts binary, vectors binary, sums binary")
+    # Asking and scoring are one query, so that both read the same shuffled texts.
     result = "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return dealt.cogroup(told.drop("sums", "once").groupBy("block")).applyInArrow(_score(head, table, classes, *whole, tokens, distinct), result)
+    return dealt.cogroup(told.groupBy("block")).applyInArrow(_score(head, table, classes, tokens, distinct), result)
 
 
 def document_scores(spark, sf_dir: str) -> DataFrame:

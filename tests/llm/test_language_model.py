@@ -74,3 +74,12 @@ def test_no_rows_and_nothing_to_learn_from(spark):
     rows = lm.score_texts(frame, F.lit(None).cast("boolean")).collect()
     assert len(rows) == 3 and all(r.n_known == 0 and math.isfinite(r.score) for r in rows)
     assert lm.score_texts(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_texts_are_shuffled_once_for_asking_and_scoring(spark):
+    # Invented texts.
+    frame = spark.range(200).selectExpr("id doc_id", "concat('word', id % 7, ' and word', id) text")
+    scores = lm.score_texts(frame, F.lit(True))
+    assert scores.count() == 200
+    scores.collect()
+    assert "ReusedExchange" in scores._jdf.queryExecution().executedPlan().toString()
